@@ -1,0 +1,263 @@
+"""The payroll ETL as Spark jobs: ingest, star build, export, load, promote.
+
+Every job takes its inputs as DataFrames or paths and writes to locations the
+caller names, so the same code runs on a laptop folder or on shared cluster
+storage. Each write is an overwrite (or a commit of a new version), so rerunning
+a job gives the same tables, and a job that dies part-way is simply rerun.
+Intermediate results are written once as Parquet and read back, which both
+cuts lineage and lets later steps scan only the columns they need.
+"""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructField, StructType
+
+from paystar.operators import quality, star
+from paystar.schemas import (AGGREGATE_TABLE, DIM_AGENCY_TABLE,
+                             DIM_EMPLOYEE_TABLE, DIM_TITLE_TABLE, FACT_TABLE,
+                             RAW_TABLES, STAR_TABLES)
+from paystar.sinks.csv import (read_csv_in_file_order, write_csv,
+                               write_single_sorted_csv)
+from paystar.sinks.warehouse import (StagingTarget, create_empty_table,
+                                     ensure_database, load_table, truncate)
+from paystar.sources import tables
+
+
+@dataclass
+class PayrollInputs:
+    """The four landed inputs of the warehouse."""
+    pay_records: DataFrame
+    employees: DataFrame
+    agencies: DataFrame
+    job_titles: DataFrame
+
+    @classmethod
+    def read(cls, spark: SparkSession, base: str) -> "PayrollInputs":
+        return cls(*(tables.read_table(spark, base, n) for n in RAW_TABLES))
+
+    def items(self) -> list[tuple[str, DataFrame]]:
+        return [("pay_records", self.pay_records), ("employees", self.employees),
+                ("agencies", self.agencies), ("job_titles", self.job_titles)]
+
+
+def _write_counted(df: DataFrame, path: str, partition_by: list[str] | None = None) -> int:
+    obs = Observation()
+    writer = df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
+    return int(obs.get["rows"])
+
+
+def _report(spark: SparkSession, rows: list[tuple], fields: list[tuple[str, object]]) -> DataFrame:
+    schema = StructType([StructField(n, t) for n, t in fields])
+    return spark.createDataFrame(rows, schema)
+
+
+# ----------------------------------------------------------------- ingest
+
+def ingest_raw_zone(spark: SparkSession, inputs: PayrollInputs, raw_root: str) -> DataFrame:
+    """Copy the four inputs unchanged into the raw zone; return the raw payroll rows.
+
+    Each table is written as Parquet under ``<raw_root>/parquet/<name>`` and
+    as CSV with a header under ``<raw_root>/csv/<name>``. Payroll rows keep
+    SourceFile and SourceLine, so file order survives the write. A rerun
+    replaces the zone.
+    """
+    root = raw_root.rstrip("/")
+    for name, df in inputs.items():
+        df.write.mode("overwrite").parquet(f"{root}/parquet/{name}")
+        write_csv(spark.read.parquet(f"{root}/parquet/{name}"), f"{root}/csv/{name}")
+    return spark.read.parquet(f"{root}/parquet/pay_records")
+
+
+def read_raw_zone(spark: SparkSession, raw_root: str) -> PayrollInputs:
+    return PayrollInputs(*(spark.read.parquet(f"{raw_root.rstrip('/')}/parquet/{n}")
+                           for n in RAW_TABLES))
+
+
+# ------------------------------------------------------------------- star
+
+def build_star_schema(spark: SparkSession, inputs: PayrollInputs, star_root: str) -> DataFrame:
+    """Write the five star tables under ``star_root``; return (table_name, row_count).
+
+    The fact is written first and the aggregate is computed from the written
+    fact, so the wide payroll rows are scanned once for the fact and once for
+    the employee attributes.
+    """
+    root = star_root.rstrip("/")
+    counts = {FACT_TABLE: _write_counted(star.fact_payroll(inputs.pay_records),
+                                         f"{root}/{FACT_TABLE}")}
+    counts[DIM_EMPLOYEE_TABLE] = _write_counted(
+        star.dim_employee(inputs.employees, inputs.pay_records), f"{root}/{DIM_EMPLOYEE_TABLE}")
+    counts[DIM_AGENCY_TABLE] = _write_counted(star.dim_agency(inputs.agencies),
+                                              f"{root}/{DIM_AGENCY_TABLE}")
+    counts[DIM_TITLE_TABLE] = _write_counted(star.dim_title(inputs.job_titles),
+                                             f"{root}/{DIM_TITLE_TABLE}")
+    fact = spark.read.parquet(f"{root}/{FACT_TABLE}")
+    counts[AGGREGATE_TABLE] = _write_counted(star.payroll_aggregate(fact),
+                                             f"{root}/{AGGREGATE_TABLE}")
+    return _report(spark, [(t, counts[t]) for t in STAR_TABLES],
+                   [("table_name", StringType()), ("row_count", LongType())])
+
+
+def read_star(spark: SparkSession, star_root: str) -> dict[str, DataFrame]:
+    return {t: spark.read.parquet(f"{star_root.rstrip('/')}/{t}") for t in STAR_TABLES}
+
+
+def export_star_csv(spark: SparkSession, star_tables: dict[str, DataFrame],
+                    csv_root: str) -> DataFrame:
+    """Write each star table as CSV with a header under ``csv_root``; return counts."""
+    rows = []
+    for name in STAR_TABLES:
+        obs = Observation()
+        write_csv(star_tables[name].observe(obs, F.count(F.lit(1)).alias("rows")),
+                  f"{csv_root.rstrip('/')}/{name}")
+        rows.append((name, int(obs.get["rows"])))
+    return _report(spark, rows, [("table_name", StringType()), ("rows_written", LongType())])
+
+
+def export_aggregate_sorted(spark: SparkSession, pay: DataFrame, path: str) -> DataFrame:
+    """Write PayrollAggregate as one CSV file in (AgencyID, TitleCode) order.
+
+    Returns the rows read back from the file with ``row_number`` 1..n in
+    file order.
+    """
+    agg = star.payroll_aggregate(pay)
+    write_single_sorted_csv(agg, path, ["AgencyID", "TitleCode"])
+    return read_csv_in_file_order(spark, path, agg.schema)
+
+
+def partition_fact_by_year(spark: SparkSession, pay: DataFrame, path: str) -> DataFrame:
+    """Write the fact partitioned by FiscalYear (null years in their own
+    partition); return the rows per year read back from the table.
+
+    Reading one year, ``spark.read.parquet(path).where(FiscalYear == y)``,
+    touches only that year's folder.
+    """
+    fact = star.fact_payroll(pay)
+    fact.write.mode("overwrite").partitionBy("FiscalYear").parquet(path)
+    return (spark.read.parquet(path).groupBy("FiscalYear")
+            .agg(F.count(F.lit(1)).alias("rows")))
+
+
+def quarantine_invalid_rows(spark: SparkSession, pay: DataFrame, clean_path: str,
+                            quarantine_path: str, from_year: int = quality.DEFAULT_FROM_YEAR,
+                            to_year: int = quality.DEFAULT_TO_YEAR) -> DataFrame:
+    """Write valid rows to ``clean_path`` and failing rows with their reasons
+    to ``quarantine_path``; return the quarantined rows."""
+    clean, quarantined = quality.split_valid_rows(pay, from_year, to_year)
+    clean.write.mode("overwrite").parquet(clean_path)
+    quarantined.write.mode("overwrite").parquet(quarantine_path)
+    return spark.read.parquet(quarantine_path)
+
+
+# ----------------------------------------------------------------- staging
+
+def staging_targets(namespace: str) -> list[StagingTarget]:
+    """The three staging targets, one per loader kind, in databases named
+    ``<namespace>_stg_<mode>``."""
+    return [StagingTarget(mode, mode, f"{namespace}_stg_{mode}")
+            for mode in ("replace", "append", "position")]
+
+
+def load_star_staging(spark: SparkSession, star_tables: dict[str, DataFrame],
+                      targets: list[StagingTarget], warehouse_root: str,
+                      continue_on_error: bool = False,
+                      truncate_first: bool = False) -> DataFrame:
+    """Load every star table into every target; return one report row per load.
+
+    Report columns: target, table_name, rows_loaded, status ('OK' or
+    'FAILED'). A failure raises unless ``continue_on_error``, in which case it
+    is reported with 0 rows and the other loads go on. Tables of a
+    'position' target are created empty first when missing, as a bulk copy
+    needs an existing table. ``truncate_first`` empties append-style targets
+    so that a rerun loads into empty tables.
+    """
+    rows = []
+    for target in targets:
+        ensure_database(spark, target.database, f"{warehouse_root.rstrip('/')}/{target.database}")
+        for name in STAR_TABLES:
+            full = target.table(name)
+            try:
+                df = star_tables[name]
+                if target.mode == "position":
+                    create_empty_table(spark, full, df.schema)
+                if truncate_first and target.mode != "replace":
+                    truncate(spark, full)
+                rows.append((target.name, name, load_table(df, full, target.mode), "OK"))
+            except Exception:
+                if not continue_on_error:
+                    raise
+                rows.append((target.name, name, 0, "FAILED"))
+    return _report(spark, rows, [("target", StringType()), ("table_name", StringType()),
+                                 ("rows_loaded", LongType()), ("status", StringType())])
+
+
+# --------------------------------------------------------------- promotion
+
+def promote_to_edw(spark: SparkSession, target: StagingTarget, edw_database: str,
+                   edw_location: str, load_report: DataFrame | None = None) -> DataFrame | None:
+    """Replace the reporting dimensions and fact with the staged tables, then
+    recompute PayrollAggregate from the promoted fact; return that aggregate.
+
+    A target with a FAILED load in ``load_report`` is not promoted (None is
+    returned). Nothing is deduplicated: the fact has no key.
+    """
+    if load_report is not None:
+        failed = (load_report.where((F.col("target") == target.name)
+                                    & (F.col("status") != "OK")).limit(1).count())
+        if failed:
+            return None
+    ensure_database(spark, edw_database, edw_location)
+    edw = StagingTarget("edw", "replace", edw_database)
+    for name in [DIM_EMPLOYEE_TABLE, DIM_AGENCY_TABLE, DIM_TITLE_TABLE, FACT_TABLE]:
+        spark.table(target.table(name)).write.mode("overwrite").saveAsTable(edw.table(name))
+    aggregate = star.payroll_aggregate(spark.table(edw.table(FACT_TABLE)))
+    aggregate.write.mode("overwrite").saveAsTable(edw.table(AGGREGATE_TABLE))
+    return spark.table(edw.table(AGGREGATE_TABLE))
+
+
+# ------------------------------------------------------------- end to end
+
+def run_payroll_etl(spark: SparkSession, inputs: PayrollInputs, root: str, namespace: str,
+                    promote_from: str = "replace") -> DataFrame:
+    """Ingest, build the star, load three staging targets and promote, in order.
+
+    Everything is overwritten (append-style staging tables are emptied before
+    loading), so a second run leaves identical tables. Any failure stops the
+    run with an error before promotion. Returns (layer, table_name,
+    row_count) for every table written, counted after the run.
+    """
+    root = root.rstrip("/")
+    ingest_raw_zone(spark, inputs, f"{root}/raw")
+    raw = read_raw_zone(spark, f"{root}/raw")
+    build_star_schema(spark, raw, f"{root}/star")
+    star_tables = read_star(spark, f"{root}/star")
+    targets = staging_targets(namespace)
+    load_star_staging(spark, star_tables, targets, f"{root}/warehouse", truncate_first=True)
+    source = next(t for t in targets if t.name == promote_from)
+    edw_db = f"{namespace}_edw"
+    promote_to_edw(spark, source, edw_db, f"{root}/warehouse/{edw_db}")
+
+    counted = []
+    for name in RAW_TABLES:
+        counted.append(("raw", name, spark.read.parquet(f"{root}/raw/parquet/{name}")))
+    for name in STAR_TABLES:
+        counted.append(("star", name, spark.read.parquet(f"{root}/star/{name}")))
+    for t in targets:
+        for name in STAR_TABLES:
+            counted.append(("staging", f"{t.name}.{name}", spark.table(t.table(name))))
+    for name in STAR_TABLES:
+        counted.append(("reporting", name, spark.table(f"`{edw_db}`.`{name}`")))
+    parts = [df.agg(F.count(F.lit(1)).alias("row_count"))
+             .select(F.lit(layer).alias("layer"), F.lit(name).alias("table_name"), "row_count")
+             for layer, name, df in counted]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
