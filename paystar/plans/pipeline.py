@@ -261,3 +261,37 @@ def run_payroll_etl(spark: SparkSession, inputs: PayrollInputs, root: str, names
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+# --------------------------------------------------------------- SQL checks
+# What the jobs above report, computed directly from the landed tables.
+_STAR_COUNTS_SQL = """
+SELECT 'FactPayroll_Table' AS table_name, COUNT(*) AS n FROM pay_records
+UNION ALL SELECT 'DimEmployee', COUNT(*) FROM employees
+UNION ALL SELECT 'DimAgency', COUNT(*) FROM agencies
+UNION ALL SELECT 'DimTitle', COUNT(*) FROM job_titles
+UNION ALL SELECT 'PayrollAggregate', COUNT(*) FROM (
+  SELECT DISTINCT AgencyID, TitleCode FROM pay_records
+  WHERE AgencyID IS NOT NULL AND TitleCode IS NOT NULL)
+"""
+BUILD_STAR_SCHEMA_SQL = f"SELECT table_name, n AS row_count FROM ({_STAR_COUNTS_SQL})"
+EXPORT_STAR_CSV_SQL = f"SELECT table_name, n AS rows_written FROM ({_STAR_COUNTS_SQL})"
+LOAD_STAR_STAGING_SQL = f"""
+SELECT t.target, s.table_name, s.n AS rows_loaded, 'OK' AS status
+FROM ({_STAR_COUNTS_SQL}) s, (VALUES ('replace'), ('append'), ('position')) t(target)
+"""
+RUN_PAYROLL_ETL_SQL = f"""
+SELECT 'raw' AS layer, 'pay_records' AS table_name, COUNT(*) AS row_count FROM pay_records
+UNION ALL SELECT 'raw', 'employees', COUNT(*) FROM employees
+UNION ALL SELECT 'raw', 'agencies', COUNT(*) FROM agencies
+UNION ALL SELECT 'raw', 'job_titles', COUNT(*) FROM job_titles
+UNION ALL SELECT 'star', table_name, n FROM ({_STAR_COUNTS_SQL})
+UNION ALL SELECT 'staging', t.target || '.' || s.table_name, s.n
+  FROM ({_STAR_COUNTS_SQL}) s, (VALUES ('replace'), ('append'), ('position')) t(target)
+UNION ALL SELECT 'reporting', table_name, n FROM ({_STAR_COUNTS_SQL})
+"""
+PARTITION_FACT_BY_YEAR_SQL = "SELECT FiscalYear, COUNT(*) AS rows FROM pay_records GROUP BY FiscalYear"
+EXPORT_AGGREGATE_SORTED_SQL = f"""
+SELECT row_number() OVER (ORDER BY AgencyID, TitleCode) AS row_number, *
+FROM ({star.PAYROLL_AGGREGATE_SQL})
+"""

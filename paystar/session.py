@@ -61,11 +61,18 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
     return checkpoint_dir(spark) or fallback
 
 
+def default_checkpoint_root(spark: SparkSession) -> str:
+    """Where checkpoints go when the session names no checkpoint folder: a
+    folder inside the session's warehouse directory (shared on a cluster)."""
+    warehouse = spark.conf.get("spark.sql.warehouse.dir")
+    return f"{warehouse.rstrip('/')}/_paystar_checkpoints"
+
+
 def scratch_path(spark: SparkSession, name: str) -> str:
-    """A new, unique folder under the shared checkpoint folder for one run."""
-    root = checkpoint_dir(spark)
-    if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; set it to shared storage "
-            "(or call ensure_checkpoint_dir in local runs)")
+    """A new, unique folder under the shared checkpoint folder for one run.
+
+    If the session has no checkpoint folder yet, one is set inside the
+    warehouse directory (see :func:`default_checkpoint_root`).
+    """
+    root = checkpoint_dir(spark) or ensure_checkpoint_dir(spark, default_checkpoint_root(spark))
     return f"{root.rstrip('/')}/paystar/{name}-{uuid.uuid4().hex[:12]}"
