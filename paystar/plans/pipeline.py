@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from paystar.operators import quality, star
+from paystar.plans.concurrent import run_all
 from paystar.schemas import (AGGREGATE_TABLE, DIM_AGENCY_TABLE,
                              DIM_EMPLOYEE_TABLE, DIM_TITLE_TABLE, FACT_TABLE,
                              RAW_TABLES, STAR_TABLES)
@@ -69,9 +70,13 @@ def ingest_raw_zone(spark: SparkSession, inputs: PayrollInputs, raw_root: str) -
     replaces the zone.
     """
     root = raw_root.rstrip("/")
-    for name, df in inputs.items():
-        df.write.mode("overwrite").parquet(f"{root}/parquet/{name}")
-        write_csv(spark.read.parquet(f"{root}/parquet/{name}"), f"{root}/csv/{name}")
+
+    def copy(name: str, df: DataFrame):
+        def step() -> None:
+            df.write.mode("overwrite").parquet(f"{root}/parquet/{name}")
+            write_csv(spark.read.parquet(f"{root}/parquet/{name}"), f"{root}/csv/{name}")
+        return step
+    run_all({name: copy(name, df) for name, df in inputs.items()})
     return spark.read.parquet(f"{root}/parquet/pay_records")
 
 
@@ -90,14 +95,14 @@ def build_star_schema(spark: SparkSession, inputs: PayrollInputs, star_root: str
     the employee attributes.
     """
     root = star_root.rstrip("/")
-    counts = {FACT_TABLE: _write_counted(star.fact_payroll(inputs.pay_records),
-                                         f"{root}/{FACT_TABLE}")}
-    counts[DIM_EMPLOYEE_TABLE] = _write_counted(
-        star.dim_employee(inputs.employees, inputs.pay_records), f"{root}/{DIM_EMPLOYEE_TABLE}")
-    counts[DIM_AGENCY_TABLE] = _write_counted(star.dim_agency(inputs.agencies),
-                                              f"{root}/{DIM_AGENCY_TABLE}")
-    counts[DIM_TITLE_TABLE] = _write_counted(star.dim_title(inputs.job_titles),
-                                             f"{root}/{DIM_TITLE_TABLE}")
+    tables_to_write = {
+        FACT_TABLE: star.fact_payroll(inputs.pay_records),
+        DIM_EMPLOYEE_TABLE: star.dim_employee(inputs.employees, inputs.pay_records),
+        DIM_AGENCY_TABLE: star.dim_agency(inputs.agencies),
+        DIM_TITLE_TABLE: star.dim_title(inputs.job_titles),
+    }
+    counts = run_all({name: (lambda n=name, df=df: _write_counted(df, f"{root}/{n}"))
+                      for name, df in tables_to_write.items()})
     fact = spark.read.parquet(f"{root}/{FACT_TABLE}")
     counts[AGGREGATE_TABLE] = _write_counted(star.payroll_aggregate(fact),
                                              f"{root}/{AGGREGATE_TABLE}")
@@ -112,13 +117,16 @@ def read_star(spark: SparkSession, star_root: str) -> dict[str, DataFrame]:
 def export_star_csv(spark: SparkSession, star_tables: dict[str, DataFrame],
                     csv_root: str) -> DataFrame:
     """Write each star table as CSV with a header under ``csv_root``; return counts."""
-    rows = []
-    for name in STAR_TABLES:
-        obs = Observation()
-        write_csv(star_tables[name].observe(obs, F.count(F.lit(1)).alias("rows")),
-                  f"{csv_root.rstrip('/')}/{name}")
-        rows.append((name, int(obs.get["rows"])))
-    return _report(spark, rows, [("table_name", StringType()), ("rows_written", LongType())])
+    def export(name: str):
+        def step() -> int:
+            obs = Observation()
+            write_csv(star_tables[name].observe(obs, F.count(F.lit(1)).alias("rows")),
+                      f"{csv_root.rstrip('/')}/{name}")
+            return int(obs.get["rows"])
+        return step
+    counts = run_all({name: export(name) for name in STAR_TABLES})
+    return _report(spark, [(n, counts[n]) for n in STAR_TABLES],
+                   [("table_name", StringType()), ("rows_written", LongType())])
 
 
 def export_aggregate_sorted(spark: SparkSession, pay: DataFrame, path: str) -> DataFrame:
@@ -178,22 +186,28 @@ def load_star_staging(spark: SparkSession, star_tables: dict[str, DataFrame],
     needs an existing table. ``truncate_first`` empties append-style targets
     so that a rerun loads into empty tables.
     """
-    rows = []
-    for target in targets:
-        ensure_database(spark, target.database, f"{warehouse_root.rstrip('/')}/{target.database}")
-        for name in STAR_TABLES:
-            full = target.table(name)
-            try:
-                df = star_tables[name]
-                if target.mode == "position":
-                    create_empty_table(spark, full, df.schema)
-                if truncate_first and target.mode != "replace":
-                    truncate(spark, full)
-                rows.append((target.name, name, load_table(df, full, target.mode), "OK"))
-            except Exception:
-                if not continue_on_error:
-                    raise
-                rows.append((target.name, name, 0, "FAILED"))
+    def load_target(target: StagingTarget):
+        def step() -> list[tuple]:
+            ensure_database(spark, target.database,
+                            f"{warehouse_root.rstrip('/')}/{target.database}")
+            out = []
+            for name in STAR_TABLES:
+                full = target.table(name)
+                try:
+                    df = star_tables[name]
+                    if target.mode == "position":
+                        create_empty_table(spark, full, df.schema)
+                    if truncate_first and target.mode != "replace":
+                        truncate(spark, full)
+                    out.append((target.name, name, load_table(df, full, target.mode), "OK"))
+                except Exception:
+                    if not continue_on_error:
+                        raise
+                    out.append((target.name, name, 0, "FAILED"))
+            return out
+        return step
+    loaded = run_all({t.name: load_target(t) for t in targets})
+    rows = [row for t in targets for row in loaded[t.name]]
     return _report(spark, rows, [("target", StringType()), ("table_name", StringType()),
                                  ("rows_loaded", LongType()), ("status", StringType())])
 
@@ -215,8 +229,9 @@ def promote_to_edw(spark: SparkSession, target: StagingTarget, edw_database: str
             return None
     ensure_database(spark, edw_database, edw_location)
     edw = StagingTarget("edw", "replace", edw_database)
-    for name in [DIM_EMPLOYEE_TABLE, DIM_AGENCY_TABLE, DIM_TITLE_TABLE, FACT_TABLE]:
-        spark.table(target.table(name)).write.mode("overwrite").saveAsTable(edw.table(name))
+    run_all({name: (lambda n=name: spark.table(target.table(n)).write.mode("overwrite")
+                     .saveAsTable(edw.table(n)))
+             for name in [DIM_EMPLOYEE_TABLE, DIM_AGENCY_TABLE, DIM_TITLE_TABLE, FACT_TABLE]})
     aggregate = star.payroll_aggregate(spark.table(edw.table(FACT_TABLE)))
     aggregate.write.mode("overwrite").saveAsTable(edw.table(AGGREGATE_TABLE))
     return spark.table(edw.table(AGGREGATE_TABLE))

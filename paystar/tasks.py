@@ -327,21 +327,19 @@ def promote_to_edw(spark, base, out: str | None = None, target: str = "replace")
     root = _out(spark, out, "promote")
     star_tables = _built_star(spark, base, root)
     ns = _namespace()
-    targets = pipeline.staging_targets(ns)
-    report = pipeline.load_star_staging(spark, star_tables, targets, f"{root}/warehouse",
+    chosen = next(x for x in pipeline.staging_targets(ns) if x.name == target)
+    report = pipeline.load_star_staging(spark, star_tables, [chosen], f"{root}/warehouse",
                                         continue_on_error=True)
-    chosen = next(x for x in targets if x.name == target)
     return pipeline.promote_to_edw(spark, chosen, f"{ns}_edw", f"{root}/warehouse/{ns}_edw",
                                    report)
 
 
-def run_payroll_etl(spark, base, out: str | None = None):
-    """Run the whole ETL twice into the same place and report the second run."""
+def run_payroll_etl(spark, base, out: str | None = None, namespace: str | None = None):
+    """Run the whole ETL into ``out``; rerunning with the same ``out`` and
+    ``namespace`` rewrites the same tables."""
     root = _out(spark, out, "etl")
-    ns = _namespace()
     inputs = pipeline.PayrollInputs.read(spark, base)
-    pipeline.run_payroll_etl(spark, inputs, root, ns)
-    return pipeline.run_payroll_etl(spark, inputs, root, ns)
+    return pipeline.run_payroll_etl(spark, inputs, root, namespace or _namespace())
 
 
 # -------------------------------------------------------- staging loads

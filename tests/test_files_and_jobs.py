@@ -206,3 +206,14 @@ def test_stream_restart_neither_loses_nor_repeats(spark, work):
     assert [(r.rows, r.spend) for r in spend] == [(9, Decimal("922.00"))]
     vol = landed.read_result(spark, f"{work}/vol").collect()
     assert [(r.rows, r.files) for r in vol] == [(9, 4)]
+
+
+def test_etl_rerun_leaves_every_table_unchanged(spark, work):
+    from paystar import tasks
+    ns = "t" + uuid.uuid4().hex[:8]
+    sf = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    first = sorted(tuple(r) for r in tasks.run_payroll_etl(spark, sf, work, ns).collect())
+    second = sorted(tuple(r) for r in tasks.run_payroll_etl(spark, sf, work, ns).collect())
+    assert first == second and len(first) == 29
+    assert {r[2] for r in first if r[0] == "staging" and r[1].endswith("DimTitle")} == \
+        {r[2] for r in first if r[0] == "raw" and r[1] == "job_titles"}
