@@ -16,8 +16,9 @@ from paystar.functions.columns import (CLEAN_ID_SQL, SPEND_SQL, SUM_TYPE,
                                        clean_borough,
                                        clean_id, period_date, spend,
                                        sum_or_zero)
-from paystar.operators.joins import lookup_join
+from paystar.operators.joins import broadcast_if_small, lookup_join
 from paystar.schemas import FACT_COLUMNS
+from paystar.session import ensure_default_checkpoint_dir
 
 MONEY = DecimalType(18, 2)
 
@@ -565,6 +566,23 @@ def latest_employee_names(employees: DataFrame) -> DataFrame:
             .select("EmployeeID", "p.LastName", "p.FirstName", "p.ExtractedAt"))
 
 
+def with_agency_name(df: DataFrame, agencies: DataFrame) -> DataFrame:
+    """Left lookup of the master agency name on any table with AgencyID."""
+    return lookup_join(df, master_agency_names(agencies), "AgencyID")
+
+
+def with_title_description(df: DataFrame, titles: DataFrame) -> DataFrame:
+    """Left lookup of the master title description on any table with TitleCode."""
+    return lookup_join(df, master_title_descriptions(titles), "TitleCode")
+
+
+def with_employee(df: DataFrame, employee_attributes: DataFrame) -> DataFrame:
+    """Left join of employee attributes (one row per clean EmployeeID) onto a
+    table keyed by clean EmployeeID. The attribute table grows with the
+    data, so the planner picks the join (sort-merge, AQE splits skew)."""
+    return df.join(employee_attributes, "EmployeeID", "left")
+
+
 def fact_enriched(pay: DataFrame, employees: DataFrame, agencies: DataFrame,
                   titles: DataFrame) -> DataFrame:
     """The fact with agency name, title description and employee names.
@@ -576,9 +594,8 @@ def fact_enriched(pay: DataFrame, employees: DataFrame, agencies: DataFrame,
     """
     fact = pay.select(clean_id().alias("EmployeeID"),
                       *[c for c in FACT_COLUMNS if c != "EmployeeID"])
-    out = lookup_join(fact, master_agency_names(agencies), "AgencyID")
-    out = lookup_join(out, master_title_descriptions(titles), "TitleCode")
-    out = out.join(latest_employee_names(employees).drop("ExtractedAt"), "EmployeeID", "left")
+    out = with_title_description(with_agency_name(fact, agencies), titles)
+    out = with_employee(out, latest_employee_names(employees).drop("ExtractedAt"))
     return out.select(*FACT_COLUMNS, "AgencyName", "TitleDescription", "LastName", "FirstName")
 
 
@@ -614,10 +631,12 @@ def overtime_anomaly_flags(pay: DataFrame, z_threshold: float = 3.0,
     """Score each row's overtime against peers with the same title, year and pay basis.
 
     Peer statistics (rows, mean and standard deviation of overtime hours and
-    of overtime pay) come from one grouped aggregate and are joined back on
-    the peer key; the score is the larger of the two z-scores. Rows are
-    flagged when the score reaches ``z_threshold`` in a peer group of at
-    least ``min_peers`` rows.
+    of overtime pay) come from one grouped aggregate, which is materialised
+    with a reliable checkpoint; it has one row per peer group, so after a
+    size check it is broadcast back to the rows and the rows are never
+    shuffled by a (possibly very skewed) peer key. The score is the larger of
+    the two z-scores. Rows are flagged when the score reaches
+    ``z_threshold`` in a peer group of at least ``min_peers`` rows.
     """
     peer_keys = ["TitleCode", "FiscalYear", "PayBasis"]
     rows = pay.select("SourceFile", "SourceLine", clean_id().alias("EmployeeID"), "AgencyID",
@@ -628,6 +647,8 @@ def overtime_anomaly_flags(pay: DataFrame, z_threshold: float = 3.0,
                   F.stddev_samp(F.col("OTHours").cast("double")).alias("peer_std_ot_hours"),
                   F.avg(F.col("TotalOTPaid").cast("double")).alias("peer_mean_ot_paid"),
                   F.stddev_samp(F.col("TotalOTPaid").cast("double")).alias("peer_std_ot_paid")))
+    ensure_default_checkpoint_dir(pay.sparkSession)
+    stats = broadcast_if_small(stats.checkpoint(eager=True))
     joined = rows.join(stats, [rows[k].eqNullSafe(stats[k]) for k in peer_keys], "left") \
         .drop(*[stats[k] for k in peer_keys])
 

@@ -68,11 +68,16 @@ def default_checkpoint_root(spark: SparkSession) -> str:
     return f"{warehouse.rstrip('/')}/_paystar_checkpoints"
 
 
+def ensure_default_checkpoint_dir(spark: SparkSession) -> str:
+    """The session's checkpoint folder, set to :func:`default_checkpoint_root` if unset."""
+    return checkpoint_dir(spark) or ensure_checkpoint_dir(spark, default_checkpoint_root(spark))
+
+
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unique folder under the shared checkpoint folder for one run.
 
     If the session has no checkpoint folder yet, one is set inside the
     warehouse directory (see :func:`default_checkpoint_root`).
     """
-    root = checkpoint_dir(spark) or ensure_checkpoint_dir(spark, default_checkpoint_root(spark))
+    root = ensure_default_checkpoint_dir(spark)
     return f"{root.rstrip('/')}/paystar/{name}-{uuid.uuid4().hex[:12]}"

@@ -14,7 +14,7 @@ import uuid
 from pyspark.sql import SparkSession
 
 from paystar.operators import quality, records, reports, star
-from paystar.plans import pipeline, upserts
+from paystar.plans import etl, upserts
 from paystar.schemas import FACT_SCHEMA, FACT_TABLE
 from paystar.session import scratch_path
 from paystar.sinks import csv as csv_sink
@@ -193,7 +193,7 @@ def payroll_validation_report(spark, base, from_year: int = 2015, to_year: int =
 
 def quarantine_invalid_pay_rows(spark, base, out: str | None = None):
     root = _out(spark, out, "quarantine")
-    return pipeline.quarantine_invalid_rows(spark, t.pay_records(spark, base),
+    return etl.quarantine_invalid_rows(spark, t.pay_records(spark, base),
                                             f"{root}/clean", f"{root}/quarantine")
 
 
@@ -283,43 +283,43 @@ def scan_payroll_files_by_prefix(spark, base, prefix: str = DEFAULT_UPLOAD_PREFI
 
 def ingest_raw_zone(spark, base, out: str | None = None):
     root = _out(spark, out, "raw-zone")
-    return pipeline.ingest_raw_zone(spark, pipeline.PayrollInputs.read(spark, base), root)
+    return etl.ingest_raw_zone(spark, etl.PayrollInputs.read(spark, base), root)
 
 
 def build_star_schema(spark, base, out: str | None = None):
     root = _out(spark, out, "star")
-    return pipeline.build_star_schema(spark, pipeline.PayrollInputs.read(spark, base), root)
+    return etl.build_star_schema(spark, etl.PayrollInputs.read(spark, base), root)
 
 
 def export_star_csv(spark, base, out: str | None = None):
     root = _out(spark, out, "export-star")
-    pipeline.build_star_schema(spark, pipeline.PayrollInputs.read(spark, base), f"{root}/star")
-    star_tables = pipeline.read_star(spark, f"{root}/star")
-    return pipeline.export_star_csv(spark, star_tables, f"{root}/transformed")
+    etl.build_star_schema(spark, etl.PayrollInputs.read(spark, base), f"{root}/star")
+    star_tables = etl.read_star(spark, f"{root}/star")
+    return etl.export_star_csv(spark, star_tables, f"{root}/transformed")
 
 
 def export_aggregate_sorted(spark, base, out: str | None = None):
     root = _out(spark, out, "export-aggregate")
-    return pipeline.export_aggregate_sorted(spark, t.pay_records(spark, base),
+    return etl.export_aggregate_sorted(spark, t.pay_records(spark, base),
                                             f"{root}/PayrollAggregate")
 
 
 def partition_fact_by_year(spark, base, out: str | None = None):
     root = _out(spark, out, "fact-by-year")
-    return pipeline.partition_fact_by_year(spark, t.pay_records(spark, base),
+    return etl.partition_fact_by_year(spark, t.pay_records(spark, base),
                                            f"{root}/FactPayroll_Table")
 
 
 def _built_star(spark, base, root):
-    pipeline.build_star_schema(spark, pipeline.PayrollInputs.read(spark, base), f"{root}/star")
-    return pipeline.read_star(spark, f"{root}/star")
+    etl.build_star_schema(spark, etl.PayrollInputs.read(spark, base), f"{root}/star")
+    return etl.read_star(spark, f"{root}/star")
 
 
 def load_star_staging(spark, base, out: str | None = None, continue_on_error: bool = False):
     root = _out(spark, out, "staging")
     star_tables = _built_star(spark, base, root)
-    targets = pipeline.staging_targets(_namespace())
-    return pipeline.load_star_staging(spark, star_tables, targets, f"{root}/warehouse",
+    targets = etl.staging_targets(_namespace())
+    return etl.load_star_staging(spark, star_tables, targets, f"{root}/warehouse",
                                       continue_on_error=continue_on_error)
 
 
@@ -327,10 +327,10 @@ def promote_to_edw(spark, base, out: str | None = None, target: str = "replace")
     root = _out(spark, out, "promote")
     star_tables = _built_star(spark, base, root)
     ns = _namespace()
-    chosen = next(x for x in pipeline.staging_targets(ns) if x.name == target)
-    report = pipeline.load_star_staging(spark, star_tables, [chosen], f"{root}/warehouse",
+    chosen = next(x for x in etl.staging_targets(ns) if x.name == target)
+    report = etl.load_star_staging(spark, star_tables, [chosen], f"{root}/warehouse",
                                         continue_on_error=True)
-    return pipeline.promote_to_edw(spark, chosen, f"{ns}_edw", f"{root}/warehouse/{ns}_edw",
+    return etl.promote_to_edw(spark, chosen, f"{ns}_edw", f"{root}/warehouse/{ns}_edw",
                                    report)
 
 
@@ -338,8 +338,8 @@ def run_payroll_etl(spark, base, out: str | None = None, namespace: str | None =
     """Run the whole ETL into ``out``; rerunning with the same ``out`` and
     ``namespace`` rewrites the same tables."""
     root = _out(spark, out, "etl")
-    inputs = pipeline.PayrollInputs.read(spark, base)
-    return pipeline.run_payroll_etl(spark, inputs, root, namespace or _namespace())
+    inputs = etl.PayrollInputs.read(spark, base)
+    return etl.run_payroll_etl(spark, inputs, root, namespace or _namespace())
 
 
 # -------------------------------------------------------- staging loads

@@ -10,7 +10,7 @@ from decimal import Decimal
 import pytest
 
 from paystar.operators import records, star
-from paystar.plans import pipeline, upserts
+from paystar.plans import etl, upserts
 from paystar.plans.versioned import VersionedTable
 from paystar.schemas import FACT_SCHEMA, PAY_RECORD_COLUMNS
 from paystar.sinks import csv as csv_sink
@@ -167,23 +167,23 @@ def test_staging_modes(spark, work):
 def test_failed_load_is_reported_and_blocks_promotion(spark, work):
     ns = "t" + uuid.uuid4().hex[:8]
     pay = pay_rows(spark, [dict()])
-    inputs = pipeline.PayrollInputs(pay, *(spark.createDataFrame([], s) for s in (
+    inputs = etl.PayrollInputs(pay, *(spark.createDataFrame([], s) for s in (
         "EmployeeID string, LastName string, FirstName string, ExtractedAt timestamp",
         "AgencyID bigint, AgencyName string", "TitleCode bigint, TitleDescription string")))
-    pipeline.build_star_schema(spark, inputs, f"{work}/star")
-    star_tables = pipeline.read_star(spark, f"{work}/star")
-    targets = pipeline.staging_targets(ns)
+    etl.build_star_schema(spark, inputs, f"{work}/star")
+    star_tables = etl.read_star(spark, f"{work}/star")
+    targets = etl.staging_targets(ns)
     spark.sql(f"CREATE DATABASE `{ns}_stg_position` LOCATION '{work}/pos'")
     spark.sql(f"CREATE TABLE `{ns}_stg_position`.`DimAgency` (x INT) USING parquet")
-    report = pipeline.load_star_staging(spark, star_tables, targets, f"{work}/wh",
+    report = etl.load_star_staging(spark, star_tables, targets, f"{work}/wh",
                                         continue_on_error=True)
     failed = {(r.target, r.table_name) for r in report.where("status = 'FAILED'").collect()}
     assert failed == {("position", "DimAgency")} and report.count() == 15
-    assert pipeline.promote_to_edw(spark, targets[2], ns + "_edw", f"{work}/edw", report) is None
-    assert pipeline.promote_to_edw(spark, targets[0], ns + "_edw", f"{work}/edw",
+    assert etl.promote_to_edw(spark, targets[2], ns + "_edw", f"{work}/edw", report) is None
+    assert etl.promote_to_edw(spark, targets[0], ns + "_edw", f"{work}/edw",
                                    report).count() == 1
     with pytest.raises(Exception):
-        pipeline.load_star_staging(spark, star_tables, targets, f"{work}/wh")
+        etl.load_star_staging(spark, star_tables, targets, f"{work}/wh")
 
 
 def test_stream_restart_neither_loses_nor_repeats(spark, work):
