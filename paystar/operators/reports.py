@@ -1,14 +1,15 @@
 """Payroll reports over the landed rows.
 
 Every report is a grouped aggregate with map-side partial aggregation, so hot
-agencies or titles are combined before the shuffle. Shares of a grand total use
-a scalar subquery for the total rather than a window over all rows (which
-would gather every row into one partition) or a cross join.
+agencies or titles are combined before the shuffle. Shares of a grand total
+take the total as a scalar subquery over the checkpointed per-key result,
+rather than a window over all rows (which would gather every row into one
+partition) or a cross join.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
@@ -23,14 +24,19 @@ from paystar.session import ensure_default_checkpoint_dir
 MONEY = DecimalType(18, 2)
 
 
-def _share(part: str, total: Column) -> Column:
-    """part / total as DOUBLE, null when the total is 0."""
-    return F.when(total != 0, F.col(part).cast("double") / total.cast("double"))
-
-
 def _with_share(df: DataFrame, part: str = "spend") -> DataFrame:
-    total = df.select(F.sum(part)).scalar()
-    return df.withColumn("share", _share(part, total))
+    """Add ``share`` = part / total of part over all rows, as DOUBLE (null when
+    the total is 0).
+
+    ``df`` is a per-key aggregate (one row per agency, title or borough). It
+    is materialised once with a reliable checkpoint, so the payroll rows are
+    scanned once; the total is a scalar subquery over that small result,
+    referenced once through ``try_divide``.
+    """
+    ensure_default_checkpoint_dir(df.sparkSession)
+    df = df.checkpoint(eager=True)
+    total = df.select(F.sum(part).cast("double")).scalar()
+    return df.withColumn("share", F.try_divide(F.col(part).cast("double"), total))
 
 
 # ------------------------------------------------------------ spend reports

@@ -217,3 +217,20 @@ def test_etl_rerun_leaves_every_table_unchanged(spark, work):
     assert first == second and len(first) == 29
     assert {r[2] for r in first if r[0] == "staging" and r[1].endswith("DimTitle")} == \
         {r[2] for r in first if r[0] == "raw" and r[1] == "job_titles"}
+
+
+def test_merge_rewrites_only_touched_years(spark, work):
+    later = T0 + dt.timedelta(days=400)
+    pay = pay_rows(spark, [
+        dict(FiscalYear=2020, EmployeeID="1", SourceFile="a"),
+        dict(FiscalYear=2021, EmployeeID="1", SourceFile="a"),
+        dict(FiscalYear=None, EmployeeID="1", SourceFile="a"),
+        dict(FiscalYear=2021, EmployeeID="1", SourceFile="b", RegularGrossPaid=7,
+             LandedAt=later),
+    ])
+    upserts.merge_pay_files_into_fact(spark, pay, work, max_files_per_merge=1)
+    records = upserts.YearSegmentedRecords(spark, f"{work}/records")
+    latest, mapping = records.mapping()
+    assert latest == 2 and mapping == {2020: 1, None: 1, 2021: 2}
+    by_year = {r.FiscalYear: r.RegularGrossPaid for r in records.read().collect()}
+    assert by_year[2021] == Decimal("7.00") and set(by_year) == {2020, 2021, None}
