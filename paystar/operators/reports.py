@@ -13,9 +13,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-from paystar.functions.columns import (CLEAN_ID_SQL, SPEND_SQL, SUM_TYPE,
-                                       clean_borough,
-                                       clean_id, period_date, spend,
+from paystar.functions.columns import (CLEAN_ID_SQL, SPEND_SQL, START_DATE_SQL,
+                                       SUM_TYPE, clean_borough, clean_id,
+                                       period_date, spend, start_date,
                                        sum_or_zero)
 from paystar.operators.joins import broadcast_if_small, lookup_join
 from paystar.schemas import FACT_COLUMNS
@@ -670,3 +670,76 @@ def overtime_anomaly_flags(pay: DataFrame, z_threshold: float = 3.0,
         "TotalOTPaid", "peer_rows", "peer_mean_ot_hours", "peer_std_ot_hours",
         "z_ot_hours", "z_ot_paid", "score", "flagged")
 
+
+
+# ------------------------------------------------------- workforce reports
+
+def overtime_share_by_title_year(pay: DataFrame) -> DataFrame:
+    """Per job title and fiscal year: rows, gross pay (spend), overtime pay and
+    the share of gross pay that is overtime (DOUBLE, null when gross is 0).
+
+    Points at titles whose pay depends on overtime.
+    """
+    per = (pay.where(F.col("TitleCode").isNotNull() & F.col("FiscalYear").isNotNull())
+           .groupBy("TitleCode", "FiscalYear")
+           .agg(F.count(F.lit(1)).alias("rows"), sum_or_zero(spend()).alias("gross_pay"),
+                sum_or_zero("TotalOTPaid").alias("ot_paid")))
+    return per.withColumn("ot_share", F.try_divide(F.col("ot_paid").cast("double"),
+                                                   F.col("gross_pay").cast("double")))
+
+
+OVERTIME_SHARE_BY_TITLE_YEAR_SQL = f"""
+SELECT TitleCode, FiscalYear, COUNT(*) AS rows,
+       CAST(SUM({SPEND_SQL}) AS DECIMAL(38,2)) AS gross_pay,
+       CAST(COALESCE(SUM(TotalOTPaid), 0) AS DECIMAL(38,2)) AS ot_paid,
+       CASE WHEN SUM({SPEND_SQL}) <> 0
+            THEN CAST(COALESCE(SUM(TotalOTPaid), 0) AS DOUBLE) / CAST(SUM({SPEND_SQL}) AS DOUBLE)
+       END AS ot_share
+FROM pay_records WHERE TitleCode IS NOT NULL AND FiscalYear IS NOT NULL
+GROUP BY TitleCode, FiscalYear
+"""
+
+
+def employee_tenure_by_agency_year(pay: DataFrame) -> DataFrame:
+    """Per agency and fiscal year: employees paid, how many have a known start
+    date, their average tenure in years at June 30 of the fiscal year, and how
+    many started within that fiscal year (July 1 to June 30).
+
+    An employee's start date is the earliest parseable one over all their
+    payroll rows. The distinct (agency, year, employee) set is joined to the
+    per-employee start dates on the employee key; both sides are already
+    reduced to distinct keys before the join.
+    """
+    present = (pay.select("AgencyID", "FiscalYear", clean_id().alias("EmployeeID"))
+               .where(F.col("AgencyID").isNotNull() & F.col("FiscalYear").isNotNull()
+                      & F.col("EmployeeID").isNotNull()).distinct())
+    starts = (pay.select(clean_id().alias("EmployeeID"), start_date().alias("start"))
+              .where(F.col("EmployeeID").isNotNull()).groupBy("EmployeeID")
+              .agg(F.min("start").alias("start")))
+    year_end = F.make_date(F.col("FiscalYear"), F.lit(6), F.lit(30))
+    year_start = F.make_date(F.col("FiscalYear") - 1, F.lit(7), F.lit(1))
+    tenure = F.datediff(year_end, F.col("start")) / F.lit(365.25)
+    hired = F.col("start").between(year_start, year_end)
+    return (present.join(starts, "EmployeeID", "left").groupBy("AgencyID", "FiscalYear")
+            .agg(F.count(F.lit(1)).alias("employees"),
+                 F.count("start").alias("with_start_date"),
+                 F.avg(tenure).alias("avg_tenure_years"),
+                 F.count(F.when(hired, 1)).alias("new_hires")))
+
+
+EMPLOYEE_TENURE_BY_AGENCY_YEAR_SQL = f"""
+WITH p AS (
+  SELECT DISTINCT AgencyID, FiscalYear, {CLEAN_ID_SQL.format(c='EmployeeID')} AS e
+  FROM pay_records
+  WHERE AgencyID IS NOT NULL AND FiscalYear IS NOT NULL
+    AND {CLEAN_ID_SQL.format(c='EmployeeID')} IS NOT NULL
+), s AS (
+  SELECT {CLEAN_ID_SQL.format(c='EmployeeID')} AS e, MIN({START_DATE_SQL.format(c='AgencyStartDate')}) AS start
+  FROM pay_records WHERE {CLEAN_ID_SQL.format(c='EmployeeID')} IS NOT NULL GROUP BY 1
+)
+SELECT AgencyID, FiscalYear, COUNT(*) AS employees, COUNT(start) AS with_start_date,
+       AVG(date_diff('day', start, make_date(FiscalYear, 6, 30)) / 365.25) AS avg_tenure_years,
+       COUNT(*) FILTER (WHERE start BETWEEN make_date(FiscalYear - 1, 7, 1)
+                                        AND make_date(FiscalYear, 6, 30)) AS new_hires
+FROM p LEFT JOIN s ON p.e = s.e GROUP BY AgencyID, FiscalYear
+"""

@@ -179,6 +179,14 @@ def sample_pay_records_for_audit(spark, base, fraction: float = 0.01, seed: int
     return reports.sample_pay_records_for_audit(t.pay_records(spark, base), fraction, seed)
 
 
+def overtime_share_by_title_year(spark, base):
+    return reports.overtime_share_by_title_year(t.pay_records(spark, base))
+
+
+def employee_tenure_by_agency_year(spark, base):
+    return reports.employee_tenure_by_agency_year(t.pay_records(spark, base))
+
+
 def overtime_anomaly_flags(spark, base):
     return reports.overtime_anomaly_flags(t.pay_records(spark, base))
 
