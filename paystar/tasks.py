@@ -37,207 +37,255 @@ def _namespace() -> str:
 # ----------------------------------------------------------------- star
 
 def fact_payroll(spark, base):
+    """The payroll fact: one row per payroll row, clean employee key, six measures."""
     return star.fact_payroll(t.pay_records(spark, base))
 
 
 def payroll_aggregate(spark, base):
+    """Five payroll measures summed per agency and job title over all years."""
     return star.payroll_aggregate(star.fact_payroll(t.pay_records(spark, base)))
 
 
 def payroll_totals(spark, base):
+    """The agency-by-title totals under their documented Total* names."""
     return star.payroll_totals(t.pay_records(spark, base))
 
 
 def dim_agency(spark, base):
+    """The agency master published unchanged as the agency dimension."""
     return star.dim_agency(t.agencies(spark, base))
 
 
 def dim_title(spark, base):
+    """The job title master published unchanged as the title dimension."""
     return star.dim_title(t.job_titles(spark, base))
 
 
 def dim_employee(spark, base):
+    """Employee master rows with earliest start date and first known borough."""
     return star.dim_employee(t.employees(spark, base), t.pay_records(spark, base))
 
 
 def dim_employee_text_min(spark, base):
+    """Employee dimension with the start date as the smallest raw text."""
     return star.dim_employee(t.employees(spark, base), t.pay_records(spark, base), text_min=True)
 
 
 def employee_earliest_start_date(spark, base):
+    """Earliest valid start date per employee in payroll."""
     return star.employee_earliest_start_date(t.pay_records(spark, base))
 
 
 def employee_first_borough(spark, base):
+    """First non-null work borough per employee in source order."""
     return star.employee_first_borough(t.pay_records(spark, base))
 
 
 def distinct_employee_fields(spark, base):
+    """Distinct (employee, start date, borough) triples as stored."""
     return star.distinct_employee_fields(t.pay_records(spark, base))
 
 
 def dim_agency_from_payroll(spark, base):
+    """Agency dimension derived from payroll rows."""
     return star.dim_agency_from_payroll(t.pay_records(spark, base))
 
 
 def dim_title_from_payroll(spark, base):
+    """Title dimension derived from payroll rows."""
     return star.dim_title_from_payroll(t.pay_records(spark, base))
 
 
 def dim_employee_from_payroll(spark, base):
+    """Employee dimension derived from payroll rows alone."""
     return star.dim_employee_from_payroll(t.pay_records(spark, base))
 
 
 def preview_first_rows(spark, base):
+    """The first five fact rows in source order."""
     return star.preview_first_rows(t.pay_records(spark, base))
 
 
 # -------------------------------------------------------------- reports
 
 def spend_by_agency(spark, base):
+    """Spend and share of total spend per agency, with the master name."""
     return reports.spend_by_agency(t.pay_records(spark, base), t.agencies(spark, base))
 
 
 def spend_by_title(spark, base):
+    """Spend and share of total spend per title, with the master description."""
     return reports.spend_by_title(t.pay_records(spark, base), t.job_titles(spark, base))
 
 
 def borough_spend_share(spark, base):
+    """Spend and share of total spend per work borough."""
     return reports.borough_spend_share(t.pay_records(spark, base))
 
 
 def spend_by_agency_year(spark, base):
+    """Rows, employees, spend and overtime pay per agency and year."""
     return reports.spend_by_agency_year(t.pay_records(spark, base))
 
 
 def spend_change_by_agency_year(spark, base):
+    """Year-over-year spend change per agency."""
     return reports.spend_change_by_agency_year(t.pay_records(spark, base))
 
 
 def pay_rollup_agency_title_year(spark, base):
+    """Spend rolled up from agency-title-year to the grand total."""
     return reports.pay_rollup_agency_title_year(t.pay_records(spark, base))
 
 
 def overtime_by_borough_year(spark, base):
+    """Overtime hours, pay and employees per borough and year."""
     return reports.overtime_by_borough_year(t.pay_records(spark, base))
 
 
 def top_overtime_earners(spark, base):
+    """Ten highest overtime earners per agency and year, ties kept."""
     return reports.top_overtime_earners(t.pay_records(spark, base))
 
 
 def negative_adjustments_by_agency(spark, base):
+    """Negative overtime and other-pay adjustments per agency."""
     return reports.negative_adjustments_by_agency(t.pay_records(spark, base))
 
 
 def multi_agency_employees(spark, base):
+    """Employees paid by several agencies within one year."""
     return reports.multi_agency_employees(t.pay_records(spark, base))
 
 
 def employee_pay_history(spark, base):
+    """Per-employee, per-year pay totals across agencies."""
     return reports.employee_pay_history(t.pay_records(spark, base))
 
 
 def agency_transfers(spark, base):
+    """Employees moving between agencies from one year to the next."""
     return reports.agency_transfers(t.pay_records(spark, base))
 
 
 def pay_basis_mix_by_title(spark, base):
+    """Rows per pay basis per title, flagging mixed rate units."""
     return reports.pay_basis_mix_by_title(t.pay_records(spark, base))
 
 
 def salary_percentiles_by_title(spark, base):
+    """Exact median and 90th percentile annual salary per title."""
     return reports.salary_percentiles_by_title(t.pay_records(spark, base))
 
 
 def approx_pay_quantiles_by_title(spark, base):
+    """Approximate median and 90th percentile annual salary per title."""
     return reports.approx_pay_quantiles_by_title(t.pay_records(spark, base))
 
 
 def approx_distinct_employees_by_agency(spark, base):
+    """Approximate distinct employees per agency."""
     return reports.approx_distinct_employees_by_agency(t.pay_records(spark, base))
 
 
 def leave_status_by_agency_year(spark, base):
+    """Rows per leave status, pivoted per agency and year."""
     return reports.leave_status_by_agency_year(t.pay_records(spark, base))
 
 
 def late_arriving_records(spark, base):
+    """Rows per fiscal year landing more than a year after it closed."""
     return reports.late_arriving_records(t.pay_records(spark, base))
 
 
 def year_from_period(spark, base):
+    """Calendar year of each row's pay period end date."""
     return reports.year_from_period(t.pay_records(spark, base))
 
 
 def fact_enriched(spark, base):
+    """The fact with agency, title and employee names looked up."""
     return reports.fact_enriched(t.pay_records(spark, base), t.employees(spark, base),
                                  t.agencies(spark, base), t.job_titles(spark, base))
 
 
 def sample_pay_records_for_audit(spark, base, fraction: float = 0.01, seed: int = 20240701):
+    """A reproducible 1% sample of payroll rows for audit."""
     return reports.sample_pay_records_for_audit(t.pay_records(spark, base), fraction, seed)
 
 
 def overtime_share_by_title_year(spark, base):
+    """Overtime share of gross pay per title and year."""
     return reports.overtime_share_by_title_year(t.pay_records(spark, base))
 
 
 def employee_tenure_by_agency_year(spark, base):
+    """Employees, average tenure and new hires per agency and year."""
     return reports.employee_tenure_by_agency_year(t.pay_records(spark, base))
 
 
 def overtime_anomaly_flags(spark, base):
+    """Rows scored for unusual overtime against their peers."""
     return reports.overtime_anomaly_flags(t.pay_records(spark, base))
 
 
 # -------------------------------------------------------------- quality
 
 def payroll_validation_report(spark, base, from_year: int = 2015, to_year: int = 2024):
+    """Payroll rows failing each data-quality rule."""
     return quality.payroll_validation_report(
         t.pay_records(spark, base), t.employees(spark, base), t.agencies(spark, base),
         t.job_titles(spark, base), from_year, to_year)
 
 
 def quarantine_invalid_pay_rows(spark, base, out: str | None = None):
+    """Write clean and quarantined rows; return the quarantined ones."""
     root = _out(spark, out, "quarantine")
     return etl.quarantine_invalid_rows(spark, t.pay_records(spark, base),
                                             f"{root}/clean", f"{root}/quarantine")
 
 
 def duplicate_pay_rows(spark, base):
+    """Payroll rows landed more than once."""
     return quality.duplicate_pay_rows(t.pay_records(spark, base))
 
 
 def fact_orphan_keys(spark, base):
+    """Fact key values missing from their master."""
     return quality.fact_orphan_keys(t.pay_records(spark, base), t.employees(spark, base),
                                     t.agencies(spark, base), t.job_titles(spark, base))
 
 
 def dimension_duplicate_keys(spark, base):
+    """Dimension keys held by more than one row."""
     return quality.dimension_duplicate_keys(t.employees(spark, base), t.agencies(spark, base),
                                             t.job_titles(spark, base))
 
 
 def master_coverage(spark, base):
+    """Employees paid but not in the master, and the reverse."""
     return quality.master_coverage(t.pay_records(spark, base), t.employees(spark, base))
 
 
 def unparseable_start_dates(spark, base):
+    """Start-date texts that are not valid dates."""
     return quality.unparseable_start_dates(t.pay_records(spark, base))
 
 
 def agency_name_mismatches(spark, base):
+    """Payroll agency names differing from the master's."""
     return quality.agency_name_mismatches(t.pay_records(spark, base), t.agencies(spark, base))
 
 
 def aggregate_fact_reconciliation(spark, base):
+    """The aggregate reconciled with the fact per measure."""
     return quality.aggregate_fact_reconciliation(t.pay_records(spark, base))
 
 
 # ------------------------------------------------------- record versions
 
 def latest_pay_records(spark, base):
+    """The latest version of each pay record."""
     return records.latest_pay_records(t.pay_records(spark, base))
 
 
@@ -269,6 +317,7 @@ def incremental_ingest_new_files(spark, base, out: str | None = None):
 # ------------------------------------------------------------- CSV text
 
 def parse_payroll_files(spark, base):
+    """Typed payroll rows parsed from the landed CSV lines."""
     return csv_lines.parse_payroll_lines(t.pay_file_lines(spark, base))
 
 
@@ -280,26 +329,31 @@ def quarantine_malformed_lines(spark, base, out: str | None = None):
 
 
 def csv_file_validation_report(spark, base):
+    """Header, line and strict-read checks per landed CSV file."""
     return csv_lines.csv_file_validation_report(t.pay_file_lines(spark, base))
 
 
 def scan_payroll_files_by_prefix(spark, base, prefix: str = DEFAULT_UPLOAD_PREFIX):
+    """Parsed rows of the CSV files under a path prefix."""
     return csv_lines.scan_payroll_files_by_prefix(t.pay_file_lines(spark, base), prefix)
 
 
 # ----------------------------------------------------------------- jobs
 
 def ingest_raw_zone(spark, base, out: str | None = None):
+    """Copy the landed tables unchanged into a raw zone (Parquet and CSV)."""
     root = _out(spark, out, "raw-zone")
     return etl.ingest_raw_zone(spark, etl.PayrollInputs.read(spark, base), root)
 
 
 def build_star_schema(spark, base, out: str | None = None):
+    """Write the five star tables; report rows written per table."""
     root = _out(spark, out, "star")
     return etl.build_star_schema(spark, etl.PayrollInputs.read(spark, base), root)
 
 
 def export_star_csv(spark, base, out: str | None = None):
+    """Build the star and write each table as CSV; report rows written."""
     root = _out(spark, out, "export-star")
     etl.build_star_schema(spark, etl.PayrollInputs.read(spark, base), f"{root}/star")
     star_tables = etl.read_star(spark, f"{root}/star")
@@ -307,12 +361,14 @@ def export_star_csv(spark, base, out: str | None = None):
 
 
 def export_aggregate_sorted(spark, base, out: str | None = None):
+    """Export the aggregate as one sorted CSV file; return its rows in file order."""
     root = _out(spark, out, "export-aggregate")
     return etl.export_aggregate_sorted(spark, t.pay_records(spark, base),
                                             f"{root}/PayrollAggregate")
 
 
 def partition_fact_by_year(spark, base, out: str | None = None):
+    """Write the fact partitioned by fiscal year; rows per year."""
     root = _out(spark, out, "fact-by-year")
     return etl.partition_fact_by_year(spark, t.pay_records(spark, base),
                                            f"{root}/FactPayroll_Table")
@@ -324,6 +380,7 @@ def _built_star(spark, base, root):
 
 
 def load_star_staging(spark, base, out: str | None = None, continue_on_error: bool = False):
+    """Load the star into the three staging targets; report every load."""
     root = _out(spark, out, "staging")
     star_tables = _built_star(spark, base, root)
     targets = etl.staging_targets(_namespace())
@@ -332,6 +389,7 @@ def load_star_staging(spark, base, out: str | None = None, continue_on_error: bo
 
 
 def promote_to_edw(spark, base, out: str | None = None, target: str = "replace"):
+    """Promote a staging target to the reporting layer; return the new aggregate."""
     root = _out(spark, out, "promote")
     star_tables = _built_star(spark, base, root)
     ns = _namespace()
