@@ -523,14 +523,14 @@ GROUP BY AgencyID, FiscalYear
 
 
 def late_arriving_records(pay: DataFrame) -> DataFrame:
-    """Per fiscal year: rows, rows landed on or after July 1 of the next year,
-    and the first and last landing times."""
+    """Per fiscal year: rows, rows landed on or after July 1 of the next year
+    (00:00 UTC, whatever the session time zone), and the first and last
+    landing times."""
     landed = F.col("LandedAt")
-    next_year = F.col("FiscalYear") + 1
-    late = ((F.year(landed) > next_year)
-            | ((F.year(landed) == next_year) & (F.month(landed) >= 7)))
+    cutoff = F.try_make_timestamp(F.col("FiscalYear") + 1, F.lit(7), F.lit(1), F.lit(0),
+                                  F.lit(0), F.lit(0), F.lit("UTC"))
     return (pay.where(F.col("FiscalYear").isNotNull()).groupBy("FiscalYear")
-            .agg(F.count(F.lit(1)).alias("rows"), F.count(F.when(late, 1)).alias("late_rows"),
+            .agg(F.count(F.lit(1)).alias("rows"), F.count(F.when(landed >= cutoff, 1)).alias("late_rows"),
                  F.min(landed).alias("first_landed"), F.max(landed).alias("last_landed")))
 
 
