@@ -34,6 +34,7 @@ def work():
 
 
 def sample_lines(spark):
+    # made-up payroll lines; the malformed ones are corrupted on purpose
     good = ('2023,1,3001,"DEPT, OF ""X""",000001,O\'NEIL,ANA,1/2/2010, QUEENS ,10001,'
             'CLERK,ACTIVE,100.50,per Annum,1820.00,NA,0.00,,5.00')
     return line_rows(spark, {
