@@ -235,3 +235,17 @@ def test_merge_rewrites_only_touched_years(spark, work):
     assert latest == 2 and mapping == {2020: 1, None: 1, 2021: 2}
     by_year = {r.FiscalYear: r.RegularGrossPaid for r in records.read().collect()}
     assert by_year[2021] == Decimal("7.00") and set(by_year) == {2020, 2021, None}
+
+
+def test_strict_read_fails_on_a_long_row_even_for_one_column(spark, work):
+    path = os.path.join(work, "long.csv")
+    with open(path, "w") as fh:
+        # made-up rows; the second has one field too many on purpose
+        fh.write(STD + "\n")
+        fh.write("2023,1,3001,D,1,L,F,1/2/2010,Q,1,T,A,1,p,1,1,1,1,1\n")
+        fh.write("2023,1,3001,D,2,L,F,1/2/2010,Q,1,T,A,1,p,1,1,1,1,1,EXTRA\n")
+    with pytest.raises(ValueError, match="field_count"):
+        csv_files.scan_csv(spark, path).select("EmployeeID").collect()
+    rows, rejected = csv_files.scan_csv_checked(spark, path)
+    assert [r.EmployeeID for r in rows.select("EmployeeID").collect()] == ["1"]
+    assert [(r.LineNumber, r.reason) for r in rejected.collect()] == [(3, "field_count")]
