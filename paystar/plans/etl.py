@@ -19,8 +19,8 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 from paystar.operators import quality, star
 from paystar.plans.concurrent import run_all
 from paystar.schemas import (AGGREGATE_TABLE, DIM_AGENCY_TABLE,
-                             DIM_EMPLOYEE_TABLE, DIM_TITLE_TABLE, FACT_TABLE,
-                             RAW_TABLES, STAR_TABLES)
+                             DIM_EMPLOYEE_TABLE, DIM_TITLE_TABLE, FACT_COLUMNS,
+                             FACT_TABLE, RAW_TABLES, STAR_TABLES)
 from paystar.sinks.csv import (read_csv_in_file_order, write_csv,
                                write_single_sorted_csv)
 from paystar.sinks.warehouse import (StagingTarget, create_empty_table,
@@ -153,6 +153,15 @@ def partition_fact_by_year(spark: SparkSession, pay: DataFrame, path: str) -> Da
             .agg(F.count(F.lit(1)).alias("rows")))
 
 
+def read_fact_year(spark: SparkSession, path: str, fiscal_year: int | None) -> DataFrame:
+    """The fact rows of one fiscal year (None for the null year) from a table
+    written by :func:`partition_fact_by_year`; only that year's folder is read."""
+    fact = spark.read.parquet(path)
+    year = F.col("FiscalYear")
+    rows = fact.where(year.isNull() if fiscal_year is None else year == F.lit(fiscal_year))
+    return rows.select(*FACT_COLUMNS)
+
+
 def quarantine_invalid_rows(spark: SparkSession, pay: DataFrame, clean_path: str,
                             quarantine_path: str, from_year: int = quality.DEFAULT_FROM_YEAR,
                             to_year: int = quality.DEFAULT_TO_YEAR) -> DataFrame:

@@ -249,3 +249,18 @@ def test_strict_read_fails_on_a_long_row_even_for_one_column(spark, work):
     rows, rejected = csv_files.scan_csv_checked(spark, path)
     assert [r.EmployeeID for r in rows.select("EmployeeID").collect()] == ["1"]
     assert [(r.LineNumber, r.reason) for r in rejected.collect()] == [(3, "field_count")]
+
+
+def test_one_fiscal_year_is_read_alone(spark, work, capsys):
+    pay = pay_rows(spark, [dict(FiscalYear=2020), dict(FiscalYear=2021, EmployeeID=" 7"),
+                           dict(FiscalYear=2021), dict(FiscalYear=None)])
+    counts = {r.FiscalYear: r.rows for r in
+              etl.partition_fact_by_year(spark, pay, f"{work}/fact").collect()}
+    assert counts == {2020: 1, 2021: 2, None: 1}
+    year = etl.read_fact_year(spark, f"{work}/fact", 2021)
+    assert sorted(r.EmployeeID for r in year.collect()) == ["000000001", "7"]
+    assert year.columns == FACT_SCHEMA.fieldNames()
+    year.explain(mode="formatted")
+    assert "PartitionFilters: [isnotnull(FiscalYear" in capsys.readouterr().out
+    assert etl.read_fact_year(spark, f"{work}/fact", None).count() == 1
+
