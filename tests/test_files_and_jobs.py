@@ -264,3 +264,18 @@ def test_one_fiscal_year_is_read_alone(spark, work, capsys):
     assert "PartitionFilters: [isnotnull(FiscalYear" in capsys.readouterr().out
     assert etl.read_fact_year(spark, f"{work}/fact", None).count() == 1
 
+
+
+def test_continuous_stream_picks_up_new_files(spark, work):
+    landing = f"{work}/landing"
+    first = pay_rows(spark, [dict(SourceFile="a", SourceLine=i) for i in (2, 3)])
+    first.write.parquet(landing)
+    query = landed.ingest_landed_files(spark, landing, f"{work}/raw", f"{work}/ck",
+                                       continuous=True, interval="1 second")
+    try:
+        query.processAllAvailable()
+        pay_rows(spark, [dict(SourceFile="b", SourceLine=2)]).write.mode("append").parquet(landing)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert spark.read.parquet(f"{work}/raw").count() == 3
