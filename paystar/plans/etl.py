@@ -61,25 +61,31 @@ def _report(spark: SparkSession, rows: list[tuple], fields: list[tuple[str, obje
 
 # ----------------------------------------------------------------- ingest
 
-def ingest_raw_zone(spark: SparkSession, inputs: PayrollInputs, raw_root: str) -> DataFrame:
+def ingest_raw_zone(spark: SparkSession, inputs: PayrollInputs, raw_root: str,
+                    export_csv: bool = True) -> DataFrame:
     """Copy the four inputs unchanged into the raw zone; return the raw payroll rows.
 
     Each table is written as Parquet under ``<raw_root>/parquet/<name>`` and
-    as CSV with a header under ``<raw_root>/csv/<name>``. Payroll rows keep
-    SourceFile and SourceLine, so file order survives the write. A rerun
-    replaces the zone.
+    (unless ``export_csv`` is False) as CSV with a header under
+    ``<raw_root>/csv/<name>``. Payroll rows keep SourceFile and SourceLine,
+    so file order survives the write. A rerun replaces the zone.
     """
     root = raw_root.rstrip("/")
-
-    def copy(name: str, df: DataFrame):
-        def step() -> None:
-            df.write.mode("overwrite").parquet(f"{root}/parquet/{name}")
-            write_csv(spark.read.parquet(f"{root}/parquet/{name}"), f"{root}/csv/{name}")
-        return step
-    run_all({name: copy(name, df) for name, df in inputs.items()})
+    run_all({name: (lambda n=name, df=df: df.write.mode("overwrite").parquet(
+        f"{root}/parquet/{n}")) for name, df in inputs.items()})
+    if export_csv:
+        export_raw_csv(spark, root)
     return spark.read.parquet(f"{root}/parquet/pay_records")
 
 
+def export_raw_csv(spark: SparkSession, raw_root: str) -> None:
+    """Write a CSV copy (with a header) of each raw Parquet table."""
+    root = raw_root.rstrip("/")
+    run_all({name: (lambda n=name: write_csv(spark.read.parquet(f"{root}/parquet/{n}"),
+                                             f"{root}/csv/{n}"))
+             for name in RAW_TABLES})
+
+
 def read_raw_zone(spark: SparkSession, raw_root: str) -> PayrollInputs:
     return PayrollInputs(*(spark.read.parquet(f"{raw_root.rstrip('/')}/parquet/{n}")
                            for n in RAW_TABLES))
@@ -258,9 +264,12 @@ def run_payroll_etl(spark: SparkSession, inputs: PayrollInputs, root: str, names
     row_count) for every table written, counted after the run.
     """
     root = root.rstrip("/")
-    ingest_raw_zone(spark, inputs, f"{root}/raw")
+    ingest_raw_zone(spark, inputs, f"{root}/raw", export_csv=False)
     raw = read_raw_zone(spark, f"{root}/raw")
-    build_star_schema(spark, raw, f"{root}/star")
+    # the CSV copies of the raw zone feed nothing downstream: write them
+    # while the star is built
+    run_all({"raw_csv": lambda: export_raw_csv(spark, f"{root}/raw"),
+             "star": lambda: build_star_schema(spark, raw, f"{root}/star")}, max_workers=2)
     star_tables = read_star(spark, f"{root}/star")
     targets = staging_targets(namespace)
     load_star_staging(spark, star_tables, targets, f"{root}/warehouse", truncate_first=True)
