@@ -201,28 +201,28 @@ def load_star_staging(spark: SparkSession, star_tables: dict[str, DataFrame],
     needs an existing table. ``truncate_first`` empties append-style targets
     so that a rerun loads into empty tables.
     """
-    def load_target(target: StagingTarget):
-        def step() -> list[tuple]:
-            ensure_database(spark, target.database,
-                            f"{warehouse_root.rstrip('/')}/{target.database}")
-            out = []
-            for name in STAR_TABLES:
-                full = target.table(name)
-                try:
-                    df = star_tables[name]
-                    if target.mode == "position":
-                        create_empty_table(spark, full, df.schema)
-                    if truncate_first and target.mode != "replace":
-                        truncate(spark, full)
-                    out.append((target.name, name, load_table(df, full, target.mode), "OK"))
-                except Exception:
-                    if not continue_on_error:
-                        raise
-                    out.append((target.name, name, 0, "FAILED"))
-            return out
+    for target in targets:
+        ensure_database(spark, target.database,
+                        f"{warehouse_root.rstrip('/')}/{target.database}")
+
+    def load_one(target: StagingTarget, name: str):
+        def step() -> tuple:
+            full = target.table(name)
+            try:
+                df = star_tables[name]
+                if target.mode == "position":
+                    create_empty_table(spark, full, df.schema)
+                if truncate_first and target.mode != "replace":
+                    truncate(spark, full)
+                return (target.name, name, load_table(df, full, target.mode), "OK")
+            except Exception:
+                if not continue_on_error:
+                    raise
+                return (target.name, name, 0, "FAILED")
         return step
-    loaded = run_all({t.name: load_target(t) for t in targets})
-    rows = [row for t in targets for row in loaded[t.name]]
+    loaded = run_all({(t.name, n): load_one(t, n) for t in targets for n in STAR_TABLES},
+                     max_workers=6)
+    rows = [loaded[(t.name, n)] for t in targets for n in STAR_TABLES]
     return _report(spark, rows, [("target", StringType()), ("table_name", StringType()),
                                  ("rows_loaded", LongType()), ("status", StringType())])
 
