@@ -11,17 +11,32 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paystar.llm import impact_search, packing, prefix_forest, quality, token_counts
-
+from paystar.llm import (
+    impact_search,
+    language_model,
+    mixing,
+    packing,
+    prefix_forest,
+    quality,
+    repeated_lines,
+    repeated_passages,
+    shingle_join,
+    token_counts,
+)
+
+COUNTING_TOKENIZER = "byte_bpe_50k.json"
+PACKING_TOKENIZER = "word_bpe_49k.json"
 CONTEXT_TOKENS = 1024
 SEQUENCE_TOKENS = 2048
+LANGUAGE_TARGETS = {"en": 0.55, "de": 0.15, "es": 0.15, "fr": 0.15}
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
-def _tokenizer(name: str) -> str:
+def tokenizer_file(name: str) -> str:
+    """A file of the folder that TOKENIZER_DIR names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
@@ -32,21 +47,25 @@ def _fold(folds: int) -> Column:
 
 def token_lengths(spark: SparkSession, folder: str) -> DataFrame:
     """Bytes and tokens of every document, and whether it exceeds a context of 1,024 tokens."""
-    counted = token_counts.count_tokens(_table(spark, folder, "documents"), _tokenizer("byte_bpe_50k.json"))
+    counted = token_counts.count_tokens(_table(spark, folder, "documents"), tokenizer_file(COUNTING_TOKENIZER))
     return counted.withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
 
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of each document stands in training sequences of 2,048 tokens."""
     return packing.pack_documents(spark, _table(spark, folder, "documents"),
-                                  _tokenizer("word_bpe_49k.json"), SEQUENCE_TOKENS)
+                                  tokenizer_file(PACKING_TOKENIZER), SEQUENCE_TOKENS)
+
+
+def quality_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """The labels to learn from: all but those of the held-out fifth of documents."""
+    return _table(spark, folder, "labels").filter(_fold(5) != 0)
 
 
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """A quality score for every document, learned from labels outside the held-out fifth."""
     docs = _table(spark, folder, "documents").select("doc_id", "text")
-    labels = _table(spark, folder, "labels").filter(_fold(5) != 0)
-    scored = quality.score(docs, quality.train(docs, labels))
+    scored = quality.score(docs, quality.train(docs, quality_labels(spark, folder)))
     return scored.select("doc_id", (_fold(5) == 0).alias("held_out"), "score",
                          (F.col("score") >= quality.ACCEPTED_FROM).cast("int").alias("predicted"))
 
@@ -59,3 +78,35 @@ def largest_inner_products(spark: SparkSession, folder: str) -> DataFrame:
 def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """10 near neighbours of every 100th embedding among all others, by Euclidean distance."""
     return prefix_forest.nearest(spark, _table(spark, folder, "embeddings"), "id % 100 = 0", 10)
+
+
+def mixed_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """How often to read each document so that languages reach their shares of the tokens."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text", "lang")
+    return mixing.mix(spark, docs, "lang", LANGUAGE_TARGETS, keep_text=False).drop("lang")
+
+
+def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without its later copies of line runs found elsewhere in the corpus."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    return repeated_lines.delete_repeated(spark, docs)
+
+
+def documents_without_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each document earlier ones hold in runs of 13 words, and a digest of the rest."""
+    kept = repeated_passages.remove_repeated(_table(spark, folder, "documents"))
+    removed = F.aggregate("paths", F.lit(0).cast("long"), lambda n, path: n + path[1] - path[0])
+    return kept.select("doc_id", "n_words", removed.alias("n_removed"),
+                       F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log10 probability of every document under a model of six sevenths of them."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text").withColumn("learn", _fold(7) != 2)
+    scored = language_model.score(spark, docs, "learn")
+    return scored.withColumn("learned", ~F.col("learned")).withColumnRenamed("learned", "held_out")
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near copies that each document belongs to."""
+    return shingle_join.near_duplicate_groups(spark, _table(spark, folder, "documents"))
