@@ -2,9 +2,9 @@
 
 Documents form blocks of bounded size by ranges of doc_id. Every block sends the
 hashes of its n-grams, in packed arrays, to the buckets that own them; a bucket
-sees what all blocks hold and answers each block. A task then works on one block
-with its answers. Memory depends on the sizes of blocks and buckets, and each
-n-gram travels once for each block however often it occurs there.
+sees what all blocks hold and answers each block, with one number for each of the
+block's n-grams in ascending order of their hashes. A task then works on one block
+with its answers. Memory depends on the sizes of blocks and buckets.
 """
 
 from __future__ import annotations
@@ -20,13 +20,13 @@ from pyspark.sql import functions as F
 from paystar.llm import text
 
 BLOCK_BYTES = 8 << 20
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 8 << 20
 
 # (rows and texts of a slice) -> hash, count and document (position in the slice) of n-grams
 Describe = Callable[[pa.RecordBatch, text.TextSlice], tuple[np.ndarray, np.ndarray, np.ndarray]]
-# (hashes, counts, blocks) of a bucket -> positions that get an answer, the answers, and
-# numbers about the whole bucket
-Resolve = Callable[[np.ndarray, np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray, list[int]]]
+# (hashes, counts, blocks) of a bucket, sorted -> an answer to each, and numbers about the
+# whole bucket
+Resolve = Callable[[np.ndarray, np.ndarray, np.ndarray], tuple[np.ndarray, list[int]]]
 WHOLE_BUCKET = -1  # the block of rows that hold a bucket's numbers
 
 
@@ -54,18 +54,20 @@ def plan_blocks(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> Blocks:
     return Blocks(np.unique(np.array(docs.approxQuantile("doc_id", shares, 0.2 / wanted), np.int64)))
 
 
-def _packed(groups: np.ndarray, values: np.ndarray, kind: str) -> pa.Array:
-    """One binary value for each group: ``groups`` holds their starts in ``values``."""
-    values = values.astype(kind)
-    ends = np.append(groups, len(values)).astype(np.int32) * values.itemsize
-    return pa.Array.from_buffers(pa.binary(), len(groups), [None, pa.py_buffer(ends), pa.py_buffer(values)])
+def _packed(starts: np.ndarray, values: np.ndarray, kind: str) -> pa.Array:
+    """One binary value for each run of ``values``; equal bytes of the numbers stand
+    together, so the zeros of small numbers compress to almost nothing."""
+    planes = values.astype(kind).view(np.uint8).reshape(len(values), np.dtype(kind).itemsize)
+    ends = np.append(starts[1:], len(values))
+    return pa.array([planes[a:b].T.tobytes() for a, b in zip(starts.tolist(), ends.tolist())], pa.binary())
 
 
 def _unpacked(column: pa.ChunkedArray, kind: str) -> tuple[np.ndarray, np.ndarray]:
-    """All values of packed arrays and how many each row has."""
-    rows = column.to_pylist()
+    """All packed values and how many each row has."""
     size = np.dtype(kind).itemsize
-    return np.frombuffer(b"".join(rows), kind), np.array([len(x) // size for x in rows], np.int64)
+    rows = [np.frombuffer(x.as_buffer(), np.uint8).reshape(size, -1).T for x in column]
+    values = np.concatenate([np.zeros((0, size), np.uint8), *rows])
+    return values.view(kind).reshape(-1), np.array([len(x) for x in rows], np.int64)
 
 
 def runs_of(*keys: np.ndarray) -> np.ndarray:
@@ -76,7 +78,7 @@ def runs_of(*keys: np.ndarray) -> np.ndarray:
 
 
 def answers(docs: DataFrame, blocks: Blocks, describe: Describe, resolve: Resolve) -> DataFrame:
-    """What each block learns: rows of (block, hashes, facts), packed.
+    """What each block learns: rows of (bucket, block, facts), packed.
 
     ``docs`` has doc_id (long), text and what else ``describe`` needs. Rows of block
     WHOLE_BUCKET hold numbers about buckets instead.
@@ -108,24 +110,29 @@ def answers(docs: DataFrame, blocks: Blocks, describe: Describe, resolve: Resolv
         block = np.repeat(table["block"].to_numpy(), sizes)
         order = np.lexsort((block, hashes))
         hashes, counts, block = hashes[order], counts[order].astype(np.int64), block[order]
-        told, facts, numbers = resolve(hashes, counts, block)
-        order = np.argsort(block[told], kind="stable")
-        told, facts = told[order], facts[order]
-        start = runs_of(block[told]) if len(told) else told
-        whole = pa.table({"block": pa.array([WHOLE_BUCKET], pa.int32()), "hashes": pa.array([b""]),
-                          "facts": pa.array([np.array(numbers, "<u8").tobytes()])})
-        return pa.concat_tables([whole, pa.table(
-            {"block": block[told][start], "hashes": _packed(start, hashes[told], "<u8"),
-             "facts": _packed(start, facts, "<u8")})])
+        first = runs_of(hashes, block)
+        hashes, counts, block = hashes[first], np.add.reduceat(counts, first), block[first]
+        facts, numbers = resolve(hashes, counts, block)
+        order = np.argsort(block, kind="stable")
+        start = runs_of(block[order])
+        bucket = table["bucket"][0].as_py()
+        return pa.table({
+            "bucket": pa.array([bucket] * (len(start) + 1), pa.int32()),
+            "block": pa.array(np.append(block[order][start], WHOLE_BUCKET), pa.int32()),
+            "facts": pa.concat_arrays([_packed(start, facts[order], "<u8"),
+                                       _packed(np.zeros(1, np.int64), np.array(numbers), "<u8")])})
 
     return (docs.mapInArrow(send, "bucket int, block int, hashes binary, counts binary")
-            .groupBy("bucket").applyInArrow(answer, "block int, hashes binary, facts binary"))
+            .groupBy("bucket").applyInArrow(answer, "bucket int, block int, facts binary"))
 
 
 def with_answers(docs: DataFrame, blocks: Blocks, told: DataFrame,
-                 work: Callable[[pa.Table, np.ndarray, np.ndarray], pa.Table], schema: str) -> DataFrame:
-    """Run ``work`` on each block's documents with the sorted hashes it was told about
-    and the facts on them. ``docs`` has doc_id and text, and may have more columns."""
+                 work: Callable[[pa.Table, np.ndarray], pa.Table], schema: str, every: int = 1) -> DataFrame:
+    """Run ``work`` on each block's documents with the facts on its n-grams.
+
+    ``docs`` are those that ``answers`` got. Blocks whose number ``every`` divides take
+    part. An empty block comes with no documents.
+    """
     names = docs.columns
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -134,32 +141,25 @@ def with_answers(docs: DataFrame, blocks: Blocks, told: DataFrame,
             yield pa.RecordBatch.from_arrays([*batch.columns, block], [*names, "block"])
 
     def run(rows: pa.Table, known: pa.Table) -> pa.Table:
-        hashes, _ = _unpacked(known["hashes"], "<u8")
-        facts, _ = _unpacked(known["facts"], "<u8")
-        order = np.argsort(hashes)
-        return work(rows, hashes[order], facts[order])
+        return work(rows, _unpacked(known.sort_by("bucket")["facts"], "<u8")[0])
 
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema.fields)
     placed = docs.mapInArrow(place, f"{fields}, block int")
-    return placed.groupBy("block").cogroup(
-        told.filter(F.col("block") != WHOLE_BUCKET).groupBy("block")).applyInArrow(run, schema)
+    wanted = F.col("block") % every == 0
+    return placed.filter(wanted).groupBy("block").cogroup(
+        told.filter(wanted & (F.col("block") != WHOLE_BUCKET)).groupBy("block")).applyInArrow(run, schema)
 
 
 def whole_numbers(told: DataFrame) -> np.ndarray:
     """The sums of the numbers that ``resolve`` gave for each bucket."""
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = np.stack([np.frombuffer(x, "<u8") for x in batch.column("facts").to_pylist()])
+            if not batch.num_rows:
+                continue
+            values, sizes = _unpacked(pa.chunked_array([batch.column("facts")]), "<u8")
+            rows = values.reshape(len(sizes), -1).astype(np.int64)
             yield pa.RecordBatch.from_arrays([pa.array([rows.sum(0).tolist()], pa.list_(pa.int64()))], ["numbers"])
 
     parts = (told.filter(F.col("block") == WHOLE_BUCKET).select("facts").mapInArrow(add, "numbers array<long>")
              .select(F.posexplode("numbers")).groupBy("pos").agg(F.sum("col").alias("n")))
     return np.array([r["n"] for r in parts.orderBy("pos").collect()])
-
-
-def look_up(known: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For each hash, whether it is among the sorted ``known`` ones, and where."""
-    if not len(known):
-        return np.zeros(len(hashes), bool), np.zeros(len(hashes), np.int64)
-    at = np.minimum(np.searchsorted(known, hashes), len(known) - 1)
-    return known[at] == hashes, at

@@ -4,8 +4,9 @@ A token's probability mixes its maximum-likelihood estimates after the token
 before it and on its own with an equal share for each known word and one unknown
 one. How much each counts depends on how often the context was seen: contexts fall
 into buckets by frequency, and each bucket has weights of its own. These are
-learned by expectation-maximisation on held-out counts: every learning document is
-held out in turn by taking its own counts from those of the corpus.
+learned by expectation-maximisation on held-out counts: the learning documents of
+every fourth block are held out in turn, by taking a document's own counts from those
+of the corpus.
 
 Tokens are words, with A-Z in lower case, and one end for each document, which is
 also the context of its first word. Counts cover all learning documents; each block
@@ -29,6 +30,7 @@ END = np.uint64(0x5851F42D4C957F2D)
 CONTEXTS = 24  # buckets of contexts: unseen, seen once, 2 to 3 times, 4 to 7 times, ...
 BINS = 128  # of a probability in the table of held-out counts, four to each halving
 ROUNDS = 60
+HELD_OUT_BLOCKS = 4  # every so many blocks one whose documents are held out in turn
 _SHIFT = np.uint64(0x2545F4914F6CDD1D)
 
 
@@ -62,14 +64,13 @@ def _describe(rows: pa.RecordBatch, part: text.TextSlice) -> tuple[np.ndarray, n
             np.concatenate([tokens.document, tokens.document]))
 
 
-def _totals(hashes: np.ndarray, counts: np.ndarray, block: np.ndarray) -> tuple[np.ndarray, np.ndarray, list[int]]:
-    """Corpus counts for the blocks that share an n-gram with others (one alone knows
-    its own), and how many learning tokens there are, in all and different ones."""
+def _totals(hashes: np.ndarray, counts: np.ndarray, block: np.ndarray) -> tuple[np.ndarray, list[int]]:
+    """Corpus counts, and how many learning tokens there are, in all and different ones."""
     start = exchange.runs_of(hashes)
-    total, holders = np.add.reduceat(counts, start), np.diff(np.append(start, len(hashes)))
+    total = np.add.reduceat(counts, start)
     single = (hashes[start] & np.uint64(1)) == 1
-    told = np.flatnonzero(np.repeat(holders > 1, holders))
-    return told, np.repeat(total, holders)[told], [int(total[single].sum()), int((total[single] > 0).sum())]
+    return (np.repeat(total, np.diff(np.append(start, len(hashes)))),
+            [int(total[single].sum()), int((total[single] > 0).sum())])
 
 
 @dataclass
@@ -79,37 +80,30 @@ class _Counts:
     token: np.ndarray
     pair: np.ndarray
     context: np.ndarray
-    own: tuple[np.ndarray, np.ndarray, np.ndarray]
+    own: tuple[np.ndarray, np.ndarray, np.ndarray] | None
 
 
-def _count(keys: np.ndarray, weight: np.ndarray, known: np.ndarray | None = None,
-           facts: np.ndarray | None = None) -> np.ndarray:
-    values, place = np.unique(keys, return_inverse=True)
-    total = np.bincount(place, weight, len(values))
-    if known is not None:
-        shared, at = exchange.look_up(known, values)
-        total[shared] = facts[at[shared]]
-    return total[place]
-
-
-def _block_counts(tokens: Tokens, learn: np.ndarray, known: np.ndarray, facts: np.ndarray,
-                  with_own: bool) -> _Counts:
-    weight = learn[tokens.document].astype(float)
+def _block_counts(tokens: Tokens, facts: np.ndarray, learn: np.ndarray | None = None) -> _Counts:
+    """``facts`` has the corpus counts of the block's n-grams in ascending order. With
+    ``learn`` (which documents the model learns from), own counts are found too."""
+    n = len(tokens.single)
 
     def before(count: np.ndarray) -> np.ndarray:
-        ends = np.append(tokens.first[1:], len(count)) - 1
         context = np.append(0, count[:-1])
-        context[tokens.first] = count[ends]
+        context[tokens.first] = count[np.append(tokens.first[1:], n) - 1]
         return context
 
-    single = _count(tokens.single, weight, known, facts)
-    pair = _count(tokens.pair, weight, known, facts)
-    own = (np.zeros(0),) * 3
-    if with_own:
+    def own(keys: np.ndarray) -> np.ndarray:
         salt = text.mix(tokens.document.astype(np.uint64) + _SHIFT)
-        own_single, own_pair = _count(tokens.single ^ salt, weight), _count(tokens.pair ^ salt, weight)
-        own = own_single, own_pair, before(own_single)
-    return _Counts(single, pair, before(single), own)
+        _, place, counts = np.unique(keys ^ salt, return_inverse=True, return_counts=True)
+        return counts[place] * learn[tokens.document]
+
+    place = np.unique(np.concatenate([tokens.single, tokens.pair]), return_inverse=True)[1]
+    single, pair = facts[place[:n]].astype(float), facts[place[n:]].astype(float)
+    if learn is None:
+        return _Counts(single, pair, before(single), None)
+    own_single = own(tokens.single)
+    return _Counts(single, pair, before(single), (own_single, own(tokens.pair), before(own_single)))
 
 
 def _share(count: np.ndarray, of: np.ndarray) -> np.ndarray:
@@ -160,13 +154,13 @@ def _join(parts: list[Tokens]) -> Tokens:
         [p.document + d for p, d in zip(parts, documents)], [p.first + t for p, t in zip(parts, tokens)])))
 
 
-def _on_tokens(work: Callable[[pa.Table, Tokens, np.ndarray, np.ndarray, np.ndarray], pa.Table], empty: pa.Schema
-               ) -> Callable[[pa.Table, np.ndarray, np.ndarray], pa.Table]:
-    def run(rows: pa.Table, known: np.ndarray, facts: np.ndarray) -> pa.Table:
+def _on_tokens(work: Callable[[pa.Table, Tokens, np.ndarray, np.ndarray], pa.Table], empty: pa.Schema
+               ) -> Callable[[pa.Table, np.ndarray], pa.Table]:
+    def run(rows: pa.Table, facts: np.ndarray) -> pa.Table:
         if not rows.num_rows:
             return empty.empty_table()
         tokens = _join([_tokens(part) for part in text.slices(rows["text"])])
-        return work(rows, tokens, rows["learn"].to_numpy().astype(bool), known, facts)
+        return work(rows, tokens, rows["learn"].to_numpy().astype(bool), facts)
     return run
 
 
@@ -186,8 +180,8 @@ def score(spark: SparkSession, docs: DataFrame, learn: str, block_bytes: int = e
     numbers = exchange.whole_numbers(told)
     total, words = (int(x) for x in numbers) if len(numbers) else (0, 0)
 
-    def hold_out(_: pa.Table, tokens: Tokens, learn: np.ndarray, known: np.ndarray, facts: np.ndarray) -> pa.Table:
-        counts = _block_counts(tokens, learn, known, facts, with_own=True)
+    def hold_out(_: pa.Table, tokens: Tokens, learn: np.ndarray, facts: np.ndarray) -> pa.Table:
+        counts = _block_counts(tokens, facts, learn)
         single, pair, context = (a - b for a, b in zip((counts.token, counts.pair, counts.context), counts.own))
         size = np.bincount(tokens.document)[tokens.document]
         key = (_bucket(context) * BINS + _bin(_share(pair, context))) * BINS + _bin(_share(single, total - size))
@@ -195,12 +189,12 @@ def score(spark: SparkSession, docs: DataFrame, learn: str, block_bytes: int = e
         return pa.table({"key": keys, "n": n})
 
     held = exchange.with_answers(rows, blocks, told, _on_tokens(
-        hold_out, pa.schema([("key", pa.int64()), ("n", pa.int64())])), "key long, n long")
+        hold_out, pa.schema([("key", pa.int64()), ("n", pa.int64())])), "key long, n long", HELD_OUT_BLOCKS)
     # at most CONTEXTS * BINS * BINS rows, whatever the size of the corpus
     weights = learn_weights({r["key"]: r["n"] for r in held.groupBy("key").agg(F.sum("n").alias("n")).collect()}, words)
 
-    def evaluate(table: pa.Table, tokens: Tokens, learn: np.ndarray, known: np.ndarray, facts: np.ndarray) -> pa.Table:
-        counts = _block_counts(tokens, learn, known, facts, with_own=False)
+    def evaluate(table: pa.Table, tokens: Tokens, learn: np.ndarray, facts: np.ndarray) -> pa.Table:
+        counts = _block_counts(tokens, facts)
         weight = weights[_bucket(counts.context)]
         mixed = (weight[:, 0] * _share(counts.pair, counts.context)
                  + weight[:, 1] * counts.token / max(total, 1) + weight[:, 2] / (words + 1))

@@ -151,17 +151,20 @@ def plan_sequences(counts: dict[int, int], capacity: int) -> list[tuple[tuple[in
     """Combinations of piece lengths with the number of sequences made of each.
 
     ``counts`` gives the number of pieces of each length from 1 to ``capacity``;
-    the plan uses every piece once and no sequence exceeds ``capacity``.
+    the plan uses every piece once and no sequence exceeds ``capacity``. With few
+    pieces, filling some gaps exactly can leave others badly filled; best fit alone is
+    tried too, and the plan with fewer sequences counts.
     """
     left = np.zeros(capacity + 1, np.int64)
     for length, count in counts.items():
         left[length] = count
-    state = _Lengths(capacity, left)
+    state, plain = _Lengths(capacity, left), _Lengths(capacity, left.copy())
     for length in range(capacity, capacity // 4, -1):
         if state.left[length]:
             state.fill_exactly(length)
     state.fit_rest()
-    return state.plan
+    plain.fit_rest()
+    return min(state.plan, plain.plan, key=lambda plan: sum(copies for _, copies in plan))
 
 
 def pack(spark: SparkSession, pieces: DataFrame, capacity: int, order_by: list[str]) -> DataFrame:

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paystar.llm import exchange, text
@@ -29,14 +29,11 @@ def _edges(part: text.TextSlice, k: int) -> tuple[text.Words, np.ndarray, np.nda
     return words, hashes[first], first, owner[first]
 
 
-def _held_earlier(hashes: np.ndarray, counts: np.ndarray, block: np.ndarray
-                  ) -> tuple[np.ndarray, np.ndarray, list[int]]:
-    """Edges for which an earlier block, and so an earlier document, has the same words."""
-    again = np.append(False, (hashes[1:] == hashes[:-1]))
-    start = np.flatnonzero(~again)
+def _held_earlier(hashes: np.ndarray, counts: np.ndarray, block: np.ndarray) -> tuple[np.ndarray, list[int]]:
+    """Whether an earlier block, and so an earlier document, has an edge's words."""
+    start = exchange.runs_of(hashes)
     lowest = np.repeat(block[start], np.diff(np.append(start, len(block))))
-    told = np.flatnonzero(block > lowest)
-    return told, np.ones(len(told), np.int64), [len(start)]
+    return (block > lowest).astype(np.int64), [len(start)]
 
 
 def _paths(first: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
@@ -47,6 +44,13 @@ def _paths(first: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
     return first[np.append(0, apart + 1)], first[np.append(apart, len(first) - 1)] + k
 
 
+def _untouched(column: str) -> list[Column]:
+    """What :func:`remove_repeated` returns for a text that is compared with nothing."""
+    words = F.regexp_extract_all(column, F.lit("([^ \\t-\\r]+)"))
+    return [F.size(words).cast("long").alias("n_words"), F.array().cast("array<array<bigint>>").alias("paths"),
+            F.array_join(words, " ").alias("text")]
+
+
 def remove_repeated(docs: DataFrame, k: int = WORDS, block_bytes: int = exchange.BLOCK_BYTES) -> DataFrame:
     """One row per document: doc_id, ``n_words``, ``paths`` (first word and end of each
     removed stretch) and ``text``, the kept words joined by single spaces.
@@ -65,7 +69,7 @@ def remove_repeated(docs: DataFrame, k: int = WORDS, block_bytes: int = exchange
         _, hashes, _, owner = _edges(part, k)
         return hashes, np.ones(len(hashes), np.int64), owner
 
-    def remove(table: pa.Table, earlier: np.ndarray, _: np.ndarray) -> pa.Table:
+    def remove(table: pa.Table, earlier: np.ndarray) -> pa.Table:
         table = table.sort_by("doc_id")
         ids = table["doc_id"].to_numpy()
         parts = list(text.slices(table["text"]))
@@ -75,11 +79,10 @@ def remove_repeated(docs: DataFrame, k: int = WORDS, block_bytes: int = exchange
             hashes.append(found)
             owner.append(ids[part.first + document])
         hashes, owner = np.concatenate([*hashes, np.zeros(0, np.uint64)]), np.concatenate([*owner, ids[:0]])
-        order = np.argsort(hashes, kind="stable")  # documents stay in order, so the first has the lowest id
-        start = exchange.runs_of(hashes[order]) if len(order) else order
-        lowest = np.empty_like(owner)
-        lowest[order] = np.repeat(owner[order][start], np.diff(np.append(start, len(order))))
-        repeated = exchange.look_up(earlier, hashes)[0] | (owner > lowest)
+        _, first, edge = np.unique(hashes, return_index=True, return_inverse=True)
+        repeated = owner > owner[first][edge]  # documents are in order, so the first has the lowest id
+        if len(earlier):
+            repeated |= earlier[edge] > 0
         results, done = [], 0
         for part in parts:
             words, found, first, document = _edges(part, k)
@@ -94,10 +97,8 @@ def remove_repeated(docs: DataFrame, k: int = WORDS, block_bytes: int = exchange
     told = exchange.answers(known, blocks, describe, _held_earlier)
     schema = "doc_id long, n_words long, paths array<array<long>>, text string"
     kept = exchange.with_answers(known, blocks, told, remove, schema)
-    alone = exchange.with_answers(rows.filter(F.col("doc_id").isNull()).withColumn("doc_id", F.lit(0).cast("long")),
-                                  exchange.Blocks(np.zeros(0, np.int64)), told.limit(0),
-                                  lambda table, earlier, facts: remove(table, earlier, facts), schema)
-    return kept.union(alone.withColumn("doc_id", F.lit(None).cast("long")))
+    return kept.union(rows.filter(F.col("doc_id").isNull()).select(
+        "doc_id", *_untouched("text")))
 
 
 def _without(part: text.TextSlice, words: text.Words, first: np.ndarray, document: np.ndarray,

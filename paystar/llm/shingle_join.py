@@ -30,7 +30,6 @@ PERCENT = 85
 COORDINATES = 64
 RARITY_GROUPS = 1 << 18
 RARITY_PARTS = 64
-HUBS = 4
 TILE = 2048  # most classes of one shingle that a task compares with as many others
 LEAF = 32
 
@@ -53,6 +52,13 @@ def shingles(part: text.TextSlice, n: int) -> tuple[np.ndarray, np.ndarray]:
     return found[first], owner[first]
 
 
+def _class_of(found: np.ndarray, owner: np.ndarray, count: np.ndarray) -> np.ndarray:
+    """A hash of each document's shingle set."""
+    sums = np.append(np.uint64(0), np.cumsum(text.mix(found ^ text.mix(count[owner].astype(np.uint64)))))
+    ends = np.append(0, np.cumsum(count))
+    return text.mix((sums[ends[1:]] - sums[ends[:-1]]) ^ count.astype(np.uint64))
+
+
 def _rarity_group(hashes: np.ndarray) -> np.ndarray:
     return (text.mix(hashes) % np.uint64(RARITY_GROUPS)).astype(np.int64)
 
@@ -98,9 +104,7 @@ def _describe(docs: DataFrame, n: int, percent: int) -> DataFrame:
                 documents = part.last - part.first
                 count = np.bincount(owner, minlength=documents)
                 start = np.cumsum(count) - count
-                mixed = text.mix(found ^ text.mix(count[owner].astype(np.uint64)))
-                sums = np.append(np.uint64(0), np.cumsum(mixed))
-                group = text.mix((sums[start + count] - sums[start]) ^ count.astype(np.uint64))
+                group = _class_of(found, owner, count)
                 order = np.lexsort((found, sizes.value[_rarity_group(found)], owner))
                 wanted = np.where(count > 0, count - least_shared(count, percent) + 1, 0)
                 rare = found[order][text.spans_to_ranges(start, wanted)].view(np.int64)
@@ -116,29 +120,41 @@ def _describe(docs: DataFrame, n: int, percent: int) -> DataFrame:
     return docs.mapInArrow(describe, "doc_id long, n_shingles long, class long, rare array<long>, point binary")
 
 
+def _possible(pairs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
+    """Pairs of classes (a, b) whose points allow enough shared shingles."""
+    def bound(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            left, right = (_points(batch.column(c)) for c in ("left", "right"))
+            most = np.minimum(left, right).sum(1)
+            fits = 100 * most >= percent * (left.sum(1) + right.sum(1) - most)
+            yield batch.select(["a", "b"]).filter(pa.array(fits))
+
+    left, right = (classes.select(F.col("class").alias(k), F.col("point").alias(v))
+                   for k, v in (("a", "left"), ("b", "right")))
+    return (pairs.join(left, "a").join(right, "b").select("a", "b", "left", "right")
+            .mapInArrow(bound, "a long, b long"))
+
+
 def _verified(spark: SparkSession, docs: DataFrame, classes: DataFrame, pairs: DataFrame, n: int,
               percent: int) -> DataFrame:
     """Those pairs of classes (a, b) whose shingle sets are similar enough."""
-    pairs = stored(spark, pairs, "pairs")
+    pairs = stored(spark, _possible(pairs, classes, percent), "pairs")
     involved = pairs.select(F.explode(F.array("a", "b")).alias("class")).distinct()
-    texts = docs.join(classes.join(involved, "class").select("doc_id").distinct(), "doc_id")
+    # a stored table tells the planner its size, so few documents are found without a shuffle of all texts
+    chosen = stored(spark, classes.join(involved, "class").select("doc_id").distinct(), "involved")
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in text.slices(batch.column("text")):
                 found, owner = shingles(part, n)
                 count = np.bincount(owner, minlength=part.last - part.first)
-                start = np.append(0, np.cumsum(count))
-                mixed = text.mix(found ^ text.mix(count[owner].astype(np.uint64)))
-                sums = np.append(np.uint64(0), np.cumsum(mixed))
-                group = text.mix((sums[start[1:]] - sums[start[:-1]]) ^ count.astype(np.uint64))
-                content = found.tobytes()
+                ends, content = np.append(0, np.cumsum(count)).tolist(), found.tobytes()
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(group.view(np.int64)),
-                     pa.array([content[a * 8:b * 8] for a, b in zip(start[:-1].tolist(), start[1:].tolist())], pa.binary())],
+                    [pa.array(_class_of(found, owner, count).view(np.int64)),
+                     pa.array([content[a * 8:b * 8] for a, b in zip(ends[:-1], ends[1:])], pa.binary())],
                     ["class", "shingles"])
 
-    sets = stored(spark, texts.select("doc_id", "text").mapInArrow(describe, "class long, shingles binary")
+    sets = stored(spark, docs.join(chosen, "doc_id").select("text").mapInArrow(describe, "class long, shingles binary")
                   .dropDuplicates(["class"]), "sets")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -149,13 +165,18 @@ def _verified(spark: SparkSession, docs: DataFrame, classes: DataFrame, pairs: D
                 both = np.sort(np.concatenate([a, b]))
                 shared = int((both[1:] == both[:-1]).sum())
                 similar.append(100 * shared >= percent * (len(both) - shared))
-            yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b")], ["a", "b"]).filter(pa.array(similar, pa.bool_()))
+            yield batch.select(["a", "b"]).filter(pa.array(similar, pa.bool_()))
 
-    left, right = (sets.select(F.col("class").alias(k), F.col("shingles").alias(v)) for k, v in (("a", "left"), ("b", "right")))
+    left, right = (sets.select(F.col("class").alias(k), F.col("shingles").alias(v))
+                   for k, v in (("a", "left"), ("b", "right")))
     return stored(spark, pairs.join(left, "a").join(right, "b").select("a", "b", "left", "right")
                   .mapInArrow(compare, "a long, b long"), "similar")
 
 
+def _points(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), "<i4").reshape(-1, COORDINATES).astype(np.int64)
+
+
 def _shares(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """The most that each of the points ``a`` can share with each of ``b``."""
     total = np.zeros((len(a), len(b)), np.int64)
@@ -208,7 +229,7 @@ def _tree_pairs(spark: SparkSession, shared: DataFrame, points: DataFrame, perce
         table = table.sort_by([("shingle", "ascending"), ("low", "ascending"), ("high", "ascending")])
         keys = [table[c].to_numpy() for c in ("shingle", "low", "high")]
         part, group, root = (table[c].to_numpy() for c in ("part", "class", "root"))
-        point = np.frombuffer(b"".join(table["point"].to_pylist()), "<i4").reshape(-1, COORDINATES).astype(np.int64)
+        point = _points(table["point"])
         start, found = runs_of(*keys), [np.zeros((0, 2), np.int64)]
         for a, b in zip(start.tolist(), np.append(start[1:], len(group)).tolist()):
             left = a + np.flatnonzero(part[a:b] == keys[1][a])
@@ -240,12 +261,11 @@ def near_duplicate_groups(spark: SparkSession, docs: DataFrame, n: int = SHINGLE
     classes = stored(spark, usable.groupBy("class").agg(
         F.min("doc_id").alias("doc_id"), F.first("rare").alias("rare"), F.first("point").alias("point")), "classes")
 
-    held = classes.select("class", F.explode("rare").alias("shingle"))
-    hubs = held.groupBy("shingle").agg(
-        F.min_by("class", F.xxhash64("class", F.pmod("shingle", F.lit(HUBS)))).alias("hub"), F.count("*").alias("holders"))
-    shared = stored(spark, held.join(hubs.filter("holders > 1"), "shingle").drop("holders"), "shared")
-    stars = (shared.filter("class != hub").select(F.least("class", "hub").alias("a"), F.greatest("class", "hub").alias("b"))
-             .distinct())
+    held = classes.select("class", F.explode("rare").alias("shingle")).repartition("shingle")
+    hubs = held.groupBy("shingle").agg(F.min("class").alias("low"), F.max("class").alias("high")).filter("low < high")
+    shared = stored(spark, held.join(hubs, "shingle"), "shared")
+    stars = (shared.select("class", F.explode(F.array("low", "high")).alias("hub")).filter("class != hub")
+             .select(F.least("class", "hub").alias("a"), F.greatest("class", "hub").alias("b")).distinct())
     near = _verified(spark, rows, classes, stars, n, percent)
     roots = stored(spark, components(spark, near), "roots")
 
