@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from paystar.llm import text
 
 BLOCK_BYTES = 8 << 20
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 3 << 20
 
 # (rows and texts of a slice) -> hash, count and document (position in the slice) of n-grams
 Describe = Callable[[pa.RecordBatch, text.TextSlice], tuple[np.ndarray, np.ndarray, np.ndarray]]

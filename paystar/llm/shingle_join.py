@@ -27,7 +27,7 @@ from paystar.llm.storage import stored
 
 SHINGLE_WORDS = 4
 PERCENT = 85
-COORDINATES = 64
+COORDINATES = 256
 RARITY_GROUPS = 1 << 18
 RARITY_PARTS = 64
 TILE = 2048  # most classes of one shingle that a task compares with as many others
@@ -108,7 +108,7 @@ def _describe(docs: DataFrame, n: int, percent: int) -> DataFrame:
                 order = np.lexsort((found, sizes.value[_rarity_group(found)], owner))
                 wanted = np.where(count > 0, count - least_shared(count, percent) + 1, 0)
                 rare = found[order][text.spans_to_ranges(start, wanted)].view(np.int64)
-                point = np.bincount(owner * COORDINATES + (found >> np.uint64(58)).astype(np.int64),
+                point = np.bincount(owner * COORDINATES + (found >> np.uint64(56)).astype(np.int64),
                                     minlength=documents * COORDINATES).astype("<i4")
                 yield pa.RecordBatch.from_arrays([
                     batch.column("doc_id").slice(part.first, documents), pa.array(count),
@@ -179,10 +179,8 @@ def _points(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
 
 def _shares(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """The most that each of the points ``a`` can share with each of ``b``."""
-    total = np.zeros((len(a), len(b)), np.int64)
-    for i in range(a.shape[1]):
-        total += np.minimum(a[:, i, None], b[None, :, i])
-    return total
+    step = max(1, (1 << 20) // (len(b) * COORDINATES))  # bounds the memory of a comparison
+    return np.concatenate([np.minimum(a[i:i + step, None], b[None]).sum(2) for i in range(0, len(a), step)])
 
 
 def tree_search(a: np.ndarray, b: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
@@ -212,10 +210,13 @@ def tree_search(a: np.ndarray, b: np.ndarray, percent: int) -> tuple[np.ndarray,
 def _tree_pairs(spark: SparkSession, shared: DataFrame, points: DataFrame, percent: int) -> DataFrame:
     """Pairs of classes in different components that share a rare shingle and may be similar.
 
-    A shingle of many classes is split into tiles, each comparing two bounded parts.
+    Shingles with the same holders lead to the same pairs, so one of them is enough. A
+    shingle of many classes is split into tiles, each comparing two bounded parts.
     """
-    mixed = (shared.groupBy("shingle").agg(F.count("*").alias("holders"), F.min("root").alias("low"),
+    members = F.sum(F.xxhash64("class").cast("decimal(38,0)")).alias("members")
+    mixed = (shared.groupBy("shingle").agg(F.count("*").alias("holders"), members, F.min("root").alias("low"),
                                            F.max("root").alias("high")).filter("low < high")
+             .groupBy("holders", "members").agg(F.min("shingle").alias("shingle"))
              .select("shingle", F.ceil(F.col("holders") / TILE).cast("int").alias("parts")))
     own = F.pmod(F.xxhash64("class"), F.col("parts")).cast("int")
     rows = (shared.join(mixed, "shingle").withColumn("part", own)
