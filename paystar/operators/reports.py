@@ -628,8 +628,16 @@ LEFT JOIN e ON f.EmployeeID = e.EmployeeID
 
 def sample_pay_records_for_audit(pay: DataFrame, fraction: float = 0.01,
                                  seed: int = 20240701) -> DataFrame:
-    """A reproducible Bernoulli sample of payroll rows (each copy drawn on its own)."""
-    return pay.sample(withReplacement=False, fraction=fraction, seed=seed)
+    """A reproducible Bernoulli sample of payroll rows (each copy drawn on its own).
+
+    Chance comes from a hash of the row, its copy number and the seed, so the
+    sample does not depend on how the input is split. Copies are numbered by
+    an aggregate, which counts them before the shuffle.
+    """
+    numbered = (pay.groupBy(*pay.columns).agg(F.count(F.lit(1)).alias("copies"))
+                .withColumn("copy", F.explode(F.sequence(F.lit(1).cast("long"), "copies"))))
+    draw = F.pmod(F.xxhash64(*pay.columns, "copy", F.lit(seed)), F.lit(1 << 40)) / (1 << 40)
+    return numbered.where(draw < fraction).select(*pay.columns)
 
 
 def overtime_anomaly_flags(pay: DataFrame, z_threshold: float = 3.0,
@@ -703,7 +711,8 @@ GROUP BY TitleCode, FiscalYear
 def employee_tenure_by_agency_year(pay: DataFrame) -> DataFrame:
     """Per agency and fiscal year: employees paid, how many have a known start
     date, their average tenure in years at June 30 of the fiscal year, and how
-    many started within that fiscal year (July 1 to June 30).
+    many started within that fiscal year (July 1 to June 30). Employees whose known
+    start lies after that June 30 are counted apart and left out of the average.
 
     An employee's start date is the earliest parseable one over all their
     payroll rows. The distinct (agency, year, employee) set is joined to the
@@ -723,7 +732,8 @@ def employee_tenure_by_agency_year(pay: DataFrame) -> DataFrame:
     return (present.join(starts, "EmployeeID", "left").groupBy("AgencyID", "FiscalYear")
             .agg(F.count(F.lit(1)).alias("employees"),
                  F.count("start").alias("with_start_date"),
-                 F.avg(tenure).alias("avg_tenure_years"),
+                 F.avg(F.when(tenure >= 0, tenure)).alias("avg_tenure_years"),
+                 F.count(F.when(tenure < 0, 1)).alias("start_after_year_end"),
                  F.count(F.when(hired, 1)).alias("new_hires")))
 
 
@@ -738,7 +748,9 @@ WITH p AS (
   FROM pay_records WHERE {CLEAN_ID_SQL.format(c='EmployeeID')} IS NOT NULL GROUP BY 1
 )
 SELECT AgencyID, FiscalYear, COUNT(*) AS employees, COUNT(start) AS with_start_date,
-       AVG(date_diff('day', start, make_date(FiscalYear, 6, 30)) / 365.25) AS avg_tenure_years,
+       AVG(date_diff('day', start, make_date(FiscalYear, 6, 30)) / 365.25)
+         FILTER (WHERE start <= make_date(FiscalYear, 6, 30)) AS avg_tenure_years,
+       COUNT(*) FILTER (WHERE start > make_date(FiscalYear, 6, 30)) AS start_after_year_end,
        COUNT(*) FILTER (WHERE start BETWEEN make_date(FiscalYear - 1, 7, 1)
                                         AND make_date(FiscalYear, 6, 30)) AS new_hires
 FROM p LEFT JOIN s ON p.e = s.e GROUP BY AgencyID, FiscalYear

@@ -9,11 +9,12 @@ Every task reads the whole of its input tables.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import SparkSession
 
-from paystar.operators import quality, records, reports, star
+from paystar.operators import changes, quality, records, reports, star
 from paystar.plans import etl, upserts
 from paystar.schemas import FACT_SCHEMA, FACT_TABLE
 from paystar.session import scratch_path
@@ -30,8 +31,9 @@ def _out(spark: SparkSession, out: str | None, name: str) -> str:
     return out.rstrip("/") if out else scratch_path(spark, name)
 
 
-def _namespace() -> str:
-    return "ps" + uuid.uuid4().hex[:10]
+def _namespace(out: str | None = None) -> str:
+    """Database name prefix: always the same for one output folder, new without one."""
+    return "ps" + (hashlib.sha256(out.rstrip("/").encode()).hexdigest() if out else uuid.uuid4().hex)[:10]
 
 
 # ----------------------------------------------------------------- star
@@ -231,6 +233,21 @@ def overtime_anomaly_flags(spark, base):
 
 # -------------------------------------------------------------- quality
 
+def pay_period_spend_by_agency(spark, base):
+    """Agency spend by month of pay-period end, with the fiscal year's running total."""
+    return changes.pay_period_spend_by_agency(t.pay_records(spark, base))
+
+
+def restatement_impact_by_agency_year(spark, base):
+    """How much corrections changed each agency's spend."""
+    return changes.restatement_impact_by_agency_year(t.pay_records(spark, base))
+
+
+def spend_change_drivers_by_agency_year(spark, base):
+    """Yearly spend change by employees who joined, left or stayed."""
+    return changes.spend_change_drivers_by_agency_year(t.pay_records(spark, base))
+
+
 def payroll_validation_report(spark, base, from_year: int = 2015, to_year: int = 2024):
     """Payroll rows failing each data-quality rule."""
     return quality.payroll_validation_report(
@@ -316,8 +333,10 @@ def incremental_ingest_new_files(spark, base, out: str | None = None):
 
 # ------------------------------------------------------------- CSV text
 
-def parse_payroll_files(spark, base):
-    """Typed payroll rows parsed from the landed CSV lines."""
+def parse_payroll_files(spark, base, out: str | None = None):
+    """Typed payroll rows parsed from the landed CSV lines; malformed lines go to a
+    quarantine table in ``out``."""
+    quarantine_malformed_lines(spark, base, out)
     return csv_lines.parse_payroll_lines(t.pay_file_lines(spark, base))
 
 
@@ -383,7 +402,7 @@ def load_star_staging(spark, base, out: str | None = None, continue_on_error: bo
     """Load the star into the three staging targets; report every load."""
     root = _out(spark, out, "staging")
     star_tables = _built_star(spark, base, root)
-    targets = etl.staging_targets(_namespace())
+    targets = etl.staging_targets(_namespace(out))
     return etl.load_star_staging(spark, star_tables, targets, f"{root}/warehouse",
                                       continue_on_error=continue_on_error)
 
@@ -401,11 +420,11 @@ def promote_to_edw(spark, base, out: str | None = None, target: str = "replace")
 
 
 def run_payroll_etl(spark, base, out: str | None = None, namespace: str | None = None):
-    """Run the whole ETL into ``out``; rerunning with the same ``out`` and
-    ``namespace`` rewrites the same tables."""
+    """Run the whole ETL into ``out``; rerunning with the same ``out`` rewrites the same
+    tables (``namespace`` prefixes their databases, by default a name made from ``out``)."""
     root = _out(spark, out, "etl")
     inputs = etl.PayrollInputs.read(spark, base)
-    return etl.run_payroll_etl(spark, inputs, root, namespace or _namespace())
+    return etl.run_payroll_etl(spark, inputs, root, namespace or _namespace(out))
 
 
 # -------------------------------------------------------- staging loads
