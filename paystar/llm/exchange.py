@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from paystar.llm import text
 
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 4 << 20
 SLICE_BYTES = 3 << 20
 
 # (rows and texts of a slice) -> hash, count and document (position in the slice) of n-grams
