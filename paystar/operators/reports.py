@@ -9,7 +9,7 @@ partition) or a cross join.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
@@ -137,22 +137,18 @@ GROUP BY AgencyID, FiscalYear
 def spend_change_by_agency_year(pay: DataFrame) -> DataFrame:
     """Year-over-year spend change per agency.
 
-    The prior year is matched by an equi-join on (agency, year - 1) of the
-    small per-year table, so a missing year gives null rather than the
-    nearest earlier year a lag window would return.
+    The window's frame holds exactly the year before, so a missing year gives null
+    rather than the nearest earlier year.
     """
     yearly = (pay.where(F.col("AgencyID").isNotNull() & F.col("FiscalYear").isNotNull())
               .groupBy("AgencyID", "FiscalYear")
               .agg(sum_or_zero(spend()).alias("spend")))
-    prior = yearly.select("AgencyID", (F.col("FiscalYear") + 1).alias("FiscalYear"),
-                          F.col("spend").alias("prior_spend"))
-    joined = yearly.join(prior, ["AgencyID", "FiscalYear"], "left")
-    change = (F.col("spend") - F.col("prior_spend")).cast(SUM_TYPE)
-    return joined.select(
-        "AgencyID", "FiscalYear", "spend", "prior_spend", change.alias("change"),
+    year_before = Window.partitionBy("AgencyID").orderBy("FiscalYear").rangeBetween(-1, -1)
+    change = F.col("spend") - F.col("prior_spend")
+    return yearly.withColumn("prior_spend", F.max("spend").over(year_before)).select(
+        "AgencyID", "FiscalYear", "spend", "prior_spend", change.cast(SUM_TYPE).alias("change"),
         F.when(F.col("prior_spend") != 0,
-               (F.col("spend") - F.col("prior_spend")).cast("double")
-               / F.col("prior_spend").cast("double")).alias("change_ratio"))
+               change.cast("double") / F.col("prior_spend").cast("double")).alias("change_ratio"))
 
 
 SPEND_CHANGE_BY_AGENCY_YEAR_SQL = f"""
@@ -222,28 +218,28 @@ FROM pay_records WHERE FiscalYear IS NOT NULL GROUP BY 1, 2
 def top_overtime_earners(pay: DataFrame, k: int = 10, salt_buckets: int = 16) -> DataFrame:
     """The k highest overtime earners per agency and fiscal year, ties at the cut kept.
 
-    rank = 1 + employees in the same agency-year with strictly more overtime
-    pay. Computed in two rounds so that a huge agency-year is never ranked in
-    one task: employees are first ranked within hash buckets of their ID and
-    only each bucket's top k survive; the final rank over the survivors is
-    exact, because an employee's rank within a bucket never exceeds its rank
-    in the whole group, and everyone above a survivor also survives.
+    rank = 1 + employees in the same agency-year with strictly more overtime pay.
+    Amounts are ranked, not employees, so that the many who share one (mostly zero)
+    are a single row. Amounts are first ranked within hash buckets, of which only
+    those with fewer than k employees above them survive; everything above a
+    survivor survives too, so the final rank is exact.
     """
-    per_employee = (pay.select("AgencyID", "FiscalYear",
-                               clean_id().alias("EmployeeID"), "TotalOTPaid")
+    group = ["AgencyID", "FiscalYear"]
+    per_employee = (pay.select(*group, clean_id().alias("EmployeeID"), "TotalOTPaid")
                     .where(F.col("AgencyID").isNotNull() & F.col("FiscalYear").isNotNull()
                            & F.col("EmployeeID").isNotNull())
-                    .groupBy("AgencyID", "FiscalYear", "EmployeeID")
+                    .groupBy(*group, "EmployeeID")
                     .agg(sum_or_zero("TotalOTPaid").alias("ot_paid")))
-    bucket = F.pmod(F.xxhash64("EmployeeID"), F.lit(salt_buckets))
-    in_bucket = Window.partitionBy("AgencyID", "FiscalYear", "bucket").orderBy(F.desc("ot_paid"))
-    survivors = (per_employee.withColumn("bucket", bucket)
-                 .withColumn("r", F.rank().over(in_bucket))
-                 .where(F.col("r") <= k).drop("bucket", "r"))
-    overall = Window.partitionBy("AgencyID", "FiscalYear").orderBy(F.desc("ot_paid"))
-    return (survivors.withColumn("rank", F.rank().over(overall).cast("int"))
-            .where(F.col("rank") <= k)
-            .select("AgencyID", "FiscalYear", "EmployeeID", "ot_paid", "rank"))
+
+    def above(*keys: str) -> Column:
+        higher = Window.partitionBy(*keys).orderBy(F.desc("ot_paid")).rowsBetween(Window.unboundedPreceding, -1)
+        return F.coalesce(F.sum("n").over(higher), F.lit(0))
+    ranked = (per_employee.groupBy(*group, "ot_paid").agg(F.count(F.lit(1)).alias("n"))
+              .withColumn("bucket", F.pmod(F.xxhash64("ot_paid"), F.lit(salt_buckets)))
+              .withColumn("above", above(*group, "bucket")).where(F.col("above") < k)
+              .withColumn("rank", (above(*group) + 1).cast("int")).where(F.col("rank") <= k))
+    return (per_employee.join(ranked.select(*group, "ot_paid", "rank"), [*group, "ot_paid"])
+            .select(*group, "EmployeeID", "ot_paid", "rank"))
 
 
 TOP_OVERTIME_EARNERS_SQL = f"""
@@ -344,21 +340,27 @@ GROUP BY 1, 2
 def agency_transfers(pay: DataFrame) -> DataFrame:
     """Employees moving from agency a to agency b between years y-1 and y.
 
-    a left (paid in y-1, not in y) and b joined (paid in y, not in y-1). Both
-    sides come from anti-joins of the distinct (employee, agency, year) set
-    with itself shifted by a year, then meet on (employee, year).
+    a left (paid in y-1, not in y) and b joined (paid in y, not in y-1). Both show
+    in an employee's ordered years at an agency; the agencies left and joined in
+    one year, at most a few, are then paired.
     """
-    present = _employee_agency_years(pay).distinct()
-    shifted = present.select("EmployeeID", "AgencyID",
-                             (F.col("FiscalYear") + 1).alias("FiscalYear"))
-    keys = ["EmployeeID", "AgencyID", "FiscalYear"]
-    left = (shifted.join(present, keys, "left_anti")
-            .withColumnRenamed("AgencyID", "from_agency"))
-    joined = (present.join(shifted, keys, "left_anti")
-              .withColumnRenamed("AgencyID", "to_agency"))
-    moves = left.join(joined, ["EmployeeID", "FiscalYear"])
-    return (moves.groupBy("from_agency", "to_agency", "FiscalYear")
-            .agg(F.count_distinct("EmployeeID").alias("employees")))
+    year = F.col("FiscalYear")
+    years = Window.partitionBy("EmployeeID", "AgencyID").orderBy("FiscalYear")
+    present = (_employee_agency_years(pay).distinct()
+               .withColumn("before", F.lag("FiscalYear").over(years))
+               .withColumn("after", F.lead("FiscalYear").over(years)))
+    joined = F.when(~F.col("before").eqNullSafe(year - 1),
+                    F.struct(year.alias("year"), F.col("AgencyID").alias("to_agency"),
+                             F.lit(None).cast("long").alias("from_agency")))
+    left = F.when(~F.col("after").eqNullSafe(year + 1),
+                  F.struct((year + 1).alias("year"), F.lit(None).cast("long").alias("to_agency"),
+                           F.col("AgencyID").alias("from_agency")))
+    moves = (present.select("EmployeeID", F.inline(F.array_compact(F.array(joined, left))))
+             .groupBy("EmployeeID", "year")
+             .agg(F.collect_list("from_agency").alias("left"), F.collect_list("to_agency").alias("joined")))
+    return (moves.select("year", "joined", F.explode("left").alias("from_agency"))
+            .select("from_agency", F.explode("joined").alias("to_agency"), F.col("year").alias("FiscalYear"))
+            .groupBy("from_agency", "to_agency", "FiscalYear").agg(F.count(F.lit(1)).alias("employees")))
 
 
 AGENCY_TRANSFERS_SQL = f"""
@@ -714,22 +716,19 @@ def employee_tenure_by_agency_year(pay: DataFrame) -> DataFrame:
     many started within that fiscal year (July 1 to June 30). Employees whose known
     start lies after that June 30 are counted apart and left out of the average.
 
-    An employee's start date is the earliest parseable one over all their
-    payroll rows. The distinct (agency, year, employee) set is joined to the
-    per-employee start dates on the employee key; both sides are already
-    reduced to distinct keys before the join.
+    An employee's start date is the earliest parseable one over all their payroll
+    rows, including those without an agency or year.
     """
-    present = (pay.select("AgencyID", "FiscalYear", clean_id().alias("EmployeeID"))
-               .where(F.col("AgencyID").isNotNull() & F.col("FiscalYear").isNotNull()
-                      & F.col("EmployeeID").isNotNull()).distinct())
-    starts = (pay.select(clean_id().alias("EmployeeID"), start_date().alias("start"))
-              .where(F.col("EmployeeID").isNotNull()).groupBy("EmployeeID")
-              .agg(F.min("start").alias("start")))
+    known = (pay.select("AgencyID", "FiscalYear", clean_id().alias("EmployeeID"), start_date().alias("start"))
+             .where(F.col("EmployeeID").isNotNull())
+             .groupBy("EmployeeID", "AgencyID", "FiscalYear").agg(F.min("start").alias("start")))
+    present = (known.withColumn("start", F.min("start").over(Window.partitionBy("EmployeeID")))
+               .where(F.col("AgencyID").isNotNull() & F.col("FiscalYear").isNotNull()))
     year_end = F.make_date(F.col("FiscalYear"), F.lit(6), F.lit(30))
     year_start = F.make_date(F.col("FiscalYear") - 1, F.lit(7), F.lit(1))
     tenure = F.datediff(year_end, F.col("start")) / F.lit(365.25)
     hired = F.col("start").between(year_start, year_end)
-    return (present.join(starts, "EmployeeID", "left").groupBy("AgencyID", "FiscalYear")
+    return (present.groupBy("AgencyID", "FiscalYear")
             .agg(F.count(F.lit(1)).alias("employees"),
                  F.count("start").alias("with_start_date"),
                  F.avg(F.when(tenure >= 0, tenure)).alias("avg_tenure_years"),

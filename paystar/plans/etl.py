@@ -18,14 +18,16 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from paystar.operators import quality, star
 from paystar.plans.concurrent import run_all
-from paystar.schemas import (AGGREGATE_TABLE, DIM_AGENCY_TABLE,
-                             DIM_EMPLOYEE_TABLE, DIM_TITLE_TABLE, FACT_COLUMNS,
-                             FACT_TABLE, RAW_TABLES, STAR_TABLES)
+from paystar.schemas import (AGENCIES_SCHEMA, AGGREGATE_TABLE, DIM_AGENCY_TABLE,
+                             DIM_EMPLOYEE_TABLE, DIM_TITLE_TABLE, EMPLOYEES_SCHEMA,
+                             FACT_COLUMNS, FACT_TABLE, PAY_RECORDS_SCHEMA,
+                             RAW_TABLES, STAR_TABLES, TITLES_SCHEMA)
 from paystar.sinks.csv import (read_csv_in_file_order, write_csv,
                                write_single_sorted_csv)
 from paystar.sinks.warehouse import (StagingTarget, create_empty_table,
                                      ensure_database, load_table, truncate)
 from paystar.sources import tables
+from paystar.sources.csv_tables import read_csv_table
 
 
 @dataclass
@@ -40,6 +42,13 @@ class PayrollInputs:
     def read(cls, spark: SparkSession, base: str) -> "PayrollInputs":
         return cls(*(tables.read_table(spark, base, n) for n in RAW_TABLES))
 
+    @classmethod
+    def read_csv(cls, spark: SparkSession, root: str) -> "PayrollInputs":
+        """The inputs from CSV files in the folders ``<root>/<table>``."""
+        schemas = [PAY_RECORDS_SCHEMA, EMPLOYEES_SCHEMA, AGENCIES_SCHEMA, TITLES_SCHEMA]
+        return cls(*(read_csv_table(spark, f"{root.rstrip('/')}/{name}", schema)
+                     for name, schema in zip(RAW_TABLES, schemas)))
+
     def items(self) -> list[tuple[str, DataFrame]]:
         return [("pay_records", self.pay_records), ("employees", self.employees),
                 ("agencies", self.agencies), ("job_titles", self.job_titles)]

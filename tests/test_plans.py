@@ -48,3 +48,10 @@ def test_top_earners_rank_within_salted_buckets_first(spark, sf, capsys):
     text = plan_text(tasks.top_overtime_earners(spark, sf), capsys)
     assert re.search(r"hashpartitioning\(AgencyID#\d+L, FiscalYear#\d+, bucket#\d+L", text)
     assert len(re.findall(r"^\(\d+\) Window$", text, re.M)) == 2
+
+
+@pytest.mark.parametrize("name", ["agency_transfers", "spend_change_by_agency_year",
+                                  "employee_tenure_by_agency_year"])
+def test_payroll_is_scanned_once(spark, sf, capsys, name):
+    text = plan_text(getattr(tasks, name)(spark, sf), capsys)
+    assert len(re.findall(r"^\(\d+\) Scan parquet", text, re.M)) == 1
