@@ -46,12 +46,21 @@ def shingles(part: text.TextSlice, n: int) -> tuple[np.ndarray, np.ndarray]:
     short = np.flatnonzero((counts > 0) & (counts < n))
     own = [text.window_hashes(hashes[words.of[i]:words.of[i + 1]], int(counts[i])) for i in short]
     found, owner = np.concatenate([found[whole], *own]), np.append(owner[:len(found)][whole], short)
-    order = np.lexsort((found, owner))
-    found, owner = found[order], owner[order]
-    first = runs_of(found, owner) if len(found) else order
+    if len(short):
+        order = np.argsort(owner, kind="stable")
+        found, owner = found[order], owner[order]
+    _sort_each(found, np.bincount(owner, minlength=len(counts)))
+    first = runs_of(found, owner) if len(found) else owner
     return found[first], owner[first]
 
 
+def _sort_each(values: np.ndarray, count: np.ndarray) -> None:
+    """Sort each document's run of ``values`` in place; far faster than one sort by two keys."""
+    ends = np.cumsum(count).tolist()
+    for start, end in zip([0, *ends], ends):
+        values[start:end].sort()
+
+
 def _class_of(found: np.ndarray, owner: np.ndarray, count: np.ndarray) -> np.ndarray:
     """A hash of each document's shingle set."""
     sums = np.append(np.uint64(0), np.cumsum(text.mix(found ^ text.mix(count[owner].astype(np.uint64)))))
@@ -63,6 +72,15 @@ def _rarity_group(hashes: np.ndarray) -> np.ndarray:
     return (text.mix(hashes) % np.uint64(RARITY_GROUPS)).astype(np.int64)
 
 
+def _by_rarity(hashes: np.ndarray, ranks: np.ndarray) -> np.ndarray:
+    """Names for shingles that ascend with the rank of their group.
+
+    ``mix`` can be undone and a group has one rank, so different hashes keep different names.
+    """
+    mixed, groups = text.mix(hashes), np.uint64(RARITY_GROUPS)
+    return ranks[(mixed % groups).astype(np.int64)] * np.uint64((1 << 64) // RARITY_GROUPS) + mixed // groups
+
+
 def _group_sizes(docs: DataFrame, n: int) -> np.ndarray:
     """How many shingles of all documents fall into each of RARITY_GROUPS groups."""
     width = RARITY_GROUPS // RARITY_PARTS
@@ -95,7 +113,9 @@ def least_shared(size: np.ndarray, percent: int) -> np.ndarray:
 
 def _describe(docs: DataFrame, n: int, percent: int) -> DataFrame:
     """Each document's shingle count, class (a hash of the set), rarest shingles and point."""
-    sizes = docs.sparkSession.sparkContext.broadcast(_group_sizes(docs, n).astype(np.uint64))
+    ranks = np.zeros(RARITY_GROUPS, np.uint64)
+    ranks[np.argsort(_group_sizes(docs, n), kind="stable")] = np.arange(RARITY_GROUPS, dtype=np.uint64)
+    ranks = docs.sparkSession.sparkContext.broadcast(ranks)
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -105,9 +125,10 @@ def _describe(docs: DataFrame, n: int, percent: int) -> DataFrame:
                 count = np.bincount(owner, minlength=documents)
                 start = np.cumsum(count) - count
                 group = _class_of(found, owner, count)
-                order = np.lexsort((found, sizes.value[_rarity_group(found)], owner))
+                names = _by_rarity(found, ranks.value)
+                _sort_each(names, count)
                 wanted = np.where(count > 0, count - least_shared(count, percent) + 1, 0)
-                rare = found[order][text.spans_to_ranges(start, wanted)].view(np.int64)
+                rare = names[text.spans_to_ranges(start, wanted)].view(np.int64)
                 point = np.bincount(owner * COORDINATES + (found >> np.uint64(56)).astype(np.int64),
                                     minlength=documents * COORDINATES).astype("<i4")
                 yield pa.RecordBatch.from_arrays([
@@ -174,13 +195,14 @@ def _verified(spark: SparkSession, docs: DataFrame, classes: DataFrame, pairs: D
 
 
 def _points(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    return np.frombuffer(b"".join(column.to_pylist()), "<i4").reshape(-1, COORDINATES).astype(np.int64)
+    return np.frombuffer(b"".join(column.to_pylist()), "<i4").reshape(-1, COORDINATES)
 
 
 def _shares(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """The most that each of the points ``a`` can share with each of ``b``."""
     step = max(1, (1 << 20) // (len(b) * COORDINATES))  # bounds the memory of a comparison
-    return np.concatenate([np.minimum(a[i:i + step, None], b[None]).sum(2) for i in range(0, len(a), step)])
+    return np.concatenate([np.minimum(a[i:i + step, None], b[None]).sum(2, dtype=np.int32)
+                           for i in range(0, len(a), step)]).astype(np.int64)
 
 
 def tree_search(a: np.ndarray, b: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
