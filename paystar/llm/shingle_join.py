@@ -32,6 +32,7 @@ RARITY_GROUPS = 1 << 18
 RARITY_PARTS = 64
 TILE = 2048  # most classes of one shingle that a task compares with as many others
 LEAF = 32
+SMALLEST = 32  # smallest rare shingles of a class, by which repeated finds of a pair are known
 
 
 def shingles(part: text.TextSlice, n: int) -> tuple[np.ndarray, np.ndarray]:
@@ -229,11 +230,29 @@ def tree_search(a: np.ndarray, b: np.ndarray, percent: int) -> tuple[np.ndarray,
     return tuple(map(np.concatenate, zip(*found)))
 
 
+def _smallest(column: pa.ChunkedArray) -> np.ndarray:
+    """Lists of up to SMALLEST numbers as rows of equal length, filled up with the largest number."""
+    lists = column.combine_chunks()
+    rows = np.full((len(lists), SMALLEST), np.iinfo(np.int64).max)
+    rows[np.arange(SMALLEST) < lists.value_lengths().to_numpy()[:, None]] = lists.flatten().to_numpy()
+    return rows
+
+
+def found_before(smallest: np.ndarray, x: np.ndarray, y: np.ndarray, shingle: int) -> np.ndarray:
+    """Whether the rows ``x`` and ``y`` of ``smallest``, pair by pair, share a number below ``shingle``."""
+    found = np.zeros(len(x), bool)
+    for i in range(0, len(x), 4096):  # bounds the memory of a comparison
+        a, b = smallest[x[i:i + 4096]][:, :, None], smallest[y[i:i + 4096]][:, None]
+        found[i:i + 4096] = ((a == b) & (a < shingle)).any((1, 2))
+    return found
+
+
 def _tree_pairs(spark: SparkSession, shared: DataFrame, points: DataFrame, percent: int) -> DataFrame:
     """Pairs of classes in different components that share a rare shingle and may be similar.
 
     Shingles with the same holders lead to the same pairs, so one of them is enough. A
-    shingle of many classes is split into tiles, each comparing two bounded parts.
+    shingle of many classes is split into tiles, each comparing two bounded parts. A pair
+    known to share a smaller shingle is left to that one, which always takes part.
     """
     members = F.sum(F.xxhash64("class").cast("decimal(38,0)")).alias("members")
     mixed = (shared.groupBy("shingle").agg(F.count("*").alias("holders"), members, F.min("root").alias("low"),
@@ -252,14 +271,17 @@ def _tree_pairs(spark: SparkSession, shared: DataFrame, points: DataFrame, perce
         table = table.sort_by([("shingle", "ascending"), ("low", "ascending"), ("high", "ascending")])
         keys = [table[c].to_numpy() for c in ("shingle", "low", "high")]
         part, group, root = (table[c].to_numpy() for c in ("part", "class", "root"))
-        point = _points(table["point"])
+        point, smallest = _points(table["point"]), _smallest(table["smallest"])
         start, found = runs_of(*keys), [np.zeros((0, 2), np.int64)]
         for a, b in zip(start.tolist(), np.append(start[1:], len(group)).tolist()):
             left = a + np.flatnonzero(part[a:b] == keys[1][a])
             right = left if keys[1][a] == keys[2][a] else a + np.flatnonzero(part[a:b] == keys[2][a])
             x, y = tree_search(point[left], point[right], percent) if len(left) and len(right) else (left[:0],) * 2
-            apart = root[left[x]] != root[right[y]]
-            pair = np.stack([group[left[x][apart]], group[right[y][apart]]], 1)
+            x, y = left[x], right[y]
+            apart = root[x] != root[y]
+            x, y = x[apart], y[apart]
+            new = ~found_before(smallest, x, y, keys[0][a])
+            pair = np.stack([group[x[new]], group[y[new]]], 1)
             found.append(np.unique(np.sort(pair, axis=1), axis=0))
         pairs = np.unique(np.concatenate(found), axis=0)
         return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
@@ -294,7 +316,8 @@ def near_duplicate_groups(spark: SparkSession, docs: DataFrame, n: int = SHINGLE
 
     labelled = (shared.join(roots, F.col("class") == F.col("node"), "left")
                 .select("shingle", "class", F.coalesce("root", "class").alias("root")))
-    apart = _tree_pairs(spark, labelled, classes.select("class", "point"), percent)
+    smallest = F.slice(F.array_sort("rare"), 1, SMALLEST).alias("smallest")
+    apart = _tree_pairs(spark, labelled, classes.select("class", "point", smallest), percent)
     near = near.union(_verified(spark, rows, classes, apart.join(stars, ["a", "b"], "left_anti"), n, percent))
     roots = components(spark, near)
 

@@ -4,6 +4,7 @@ import math
 import os
 from collections import Counter
 
+import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
@@ -132,6 +133,14 @@ def test_near_duplicates_link_as_in_a_full_comparison(spark, docs, empty):
     assert shingle_join.near_duplicate_groups(spark, empty).collect() == []
 
 
+def test_pairs_are_known_by_a_smaller_shared_shingle():
+    rows = np.array([[-5, 2, 9], [-5, 3, 9], [2, 4, 9]])
+    x, y = np.array([0, 0, 1]), np.array([1, 2, 2])
+    assert shingle_join.found_before(rows, x, y, 9).tolist() == [True, True, False]
+    assert shingle_join.found_before(rows, x, y, 2).tolist() == [True, False, False]
+    assert shingle_join.found_before(rows, x, y, -5).tolist() == [False, False, False]
+
+
 def test_language_model_counts_and_normalises(spark, docs, empty):
     learned = [r for r in ROWS if r[0] is not None and r[0] % 4]
     tokens = [[w.decode() for w in (r[1] or "").encode().lower().split()] + [None] for r in learned]
