@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 
 from paystar.llm import mixing, packing, quality, queries, repeated_lines, shingle_join
 
+NEAR_COPY_WORDS = 5  # in a shingle
+NEAR_COPY_PERCENT = 80  # of the shingles of two documents that both hold
+
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that the quality classifier, fitted on the folder's labels, rejects."""
@@ -35,7 +38,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) ->
     Texts without words, and documents without an id, all stay. Rows that repeat an
     id and its text count as one.
     """
-    groups = shingle_join.near_duplicate_groups(spark, docs)
+    groups = shingle_join.near_duplicate_groups(spark, docs, NEAR_COPY_WORDS, NEAR_COPY_PERCENT)
     gone = groups.filter("doc_id != component_id").select("doc_id").distinct()
     kept = docs.join(gone, "doc_id", "left_anti").select(*docs.columns)
     repeated = docs.groupBy("doc_id").count().filter("count > 1 AND doc_id IS NOT NULL").select("doc_id")
