@@ -127,11 +127,10 @@ def answers(docs: DataFrame, blocks: Blocks, describe: Describe, resolve: Resolv
 
 
 def with_answers(docs: DataFrame, blocks: Blocks, told: DataFrame,
-                 work: Callable[[pa.Table, np.ndarray], pa.Table], schema: str, every: int = 1) -> DataFrame:
+                 work: Callable[[pa.Table, np.ndarray], pa.Table], schema: str) -> DataFrame:
     """Run ``work`` on each block's documents with the facts on its n-grams.
 
-    ``docs`` are those that ``answers`` got. Blocks whose number ``every`` divides take
-    part. An empty block comes with no documents.
+    ``docs`` are those that ``answers`` got. An empty block comes with no documents.
     """
     names = docs.columns
 
@@ -145,9 +144,8 @@ def with_answers(docs: DataFrame, blocks: Blocks, told: DataFrame,
 
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema.fields)
     placed = docs.mapInArrow(place, f"{fields}, block int")
-    wanted = F.col("block") % every == 0
-    return placed.filter(wanted).groupBy("block").cogroup(
-        told.filter(wanted & (F.col("block") != WHOLE_BUCKET)).groupBy("block")).applyInArrow(run, schema)
+    return placed.groupBy("block").cogroup(
+        told.filter(F.col("block") != WHOLE_BUCKET).groupBy("block")).applyInArrow(run, schema)
 
 
 def whole_numbers(told: DataFrame) -> np.ndarray:

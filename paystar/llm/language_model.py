@@ -4,9 +4,8 @@ A token's probability mixes its maximum-likelihood estimates after the token
 before it and on its own with an equal share for each known word and one unknown
 one. How much each counts depends on how often the context was seen: contexts fall
 into buckets by frequency, and each bucket has weights of its own. These are
-learned by expectation-maximisation on held-out counts: the learning documents of
-every fourth block are held out in turn, by taking a document's own counts from those
-of the corpus.
+learned by expectation-maximisation on held-out counts: every learning document is
+held out in turn, by taking its own counts from those of the corpus.
 
 Tokens are words, with A-Z in lower case, and one end for each document, which is
 also the context of its first word. Counts cover all learning documents; each block
@@ -30,7 +29,6 @@ END = np.uint64(0x5851F42D4C957F2D)
 CONTEXTS = 24  # buckets of contexts: unseen, seen once, 2 to 3 times, 4 to 7 times, ...
 BINS = 128  # of a probability in the table of held-out counts, four to each halving
 ROUNDS = 60
-HELD_OUT_BLOCKS = 4  # every so many blocks one whose documents are held out in turn
 _SHIFT = np.uint64(0x2545F4914F6CDD1D)
 
 
@@ -189,7 +187,7 @@ def score(spark: SparkSession, docs: DataFrame, learn: str, block_bytes: int = e
         return pa.table({"key": keys, "n": n})
 
     held = exchange.with_answers(rows, blocks, told, _on_tokens(
-        hold_out, pa.schema([("key", pa.int64()), ("n", pa.int64())])), "key long, n long", HELD_OUT_BLOCKS)
+        hold_out, pa.schema([("key", pa.int64()), ("n", pa.int64())])), "key long, n long")
     # at most CONTEXTS * BINS * BINS rows, whatever the size of the corpus
     weights = learn_weights({r["key"]: r["n"] for r in held.groupBy("key").agg(F.sum("n").alias("n")).collect()}, words)
 

@@ -164,6 +164,16 @@ def test_language_model_counts_and_normalises(spark, docs, empty):
     assert language_model.score(spark, empty, "true").collect() == []
 
 
+def test_language_model_scores_do_not_depend_on_blocks(spark, docs):
+    def scores(block_bytes):
+        rows = language_model.score(spark, docs.filter("doc_id IS NOT NULL"), "doc_id % 4 != 0", block_bytes).collect()
+        return sorted((r["doc_id"], r["score"]) for r in rows)
+
+    whole, split = scores(1 << 20), scores(2000)
+    assert [i for i, _ in split] == [i for i, _ in whole]
+    assert [s for _, s in split] == pytest.approx([s for _, s in whole])
+
+
 def test_later_copies_of_line_runs_go(spark, docs, empty):
     found = repeated_lines.delete_repeated(spark, docs).select("doc_id", "text", "n_deleted", "block").collect()
     assert len(found) == len(ROWS)
