@@ -11,6 +11,7 @@ places of the plan by their number within their length.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -22,6 +23,8 @@ from pyspark.sql import functions as F
 from paystar.llm import text, vocabulary
 from paystar.llm.storage import stored
 
+#: Shares of the exact fills that a plan keeps, in the order in which they are tried.
+KEPT_FILLS = [1, 7 / 8, 3 / 4, 5 / 8, 1 / 2, 3 / 8, 1 / 4, 1 / 8, 1 / 16, 1 / 32, 1 / 64]
 PIECES = "piece int, start long, length long, ids binary"
 
 
@@ -152,19 +155,30 @@ def plan_sequences(counts: dict[int, int], capacity: int) -> list[tuple[tuple[in
 
     ``counts`` gives the number of pieces of each length from 1 to ``capacity``;
     the plan uses every piece once and no sequence exceeds ``capacity``. With few
-    pieces, filling some gaps exactly can leave others badly filled; best fit alone is
-    tried too, and the plan with fewer sequences counts.
+    pieces, filling some gaps exactly can leave others badly filled. Then best fit also
+    gets the pieces of the exact fills made last; as few of these as help are redone.
     """
     left = np.zeros(capacity + 1, np.int64)
     for length, count in counts.items():
         left[length] = count
-    state, plain = _Lengths(capacity, left), _Lengths(capacity, left.copy())
+    fewest = -(-int(left @ np.arange(capacity + 1)) // capacity)
+    exact = _Lengths(capacity, left)
     for length in range(capacity, capacity // 4, -1):
-        if state.left[length]:
-            state.fill_exactly(length)
-    state.fit_rest()
-    plain.fit_rest()
-    return min(state.plan, plain.plan, key=lambda plan: sum(copies for _, copies in plan))
+        if exact.left[length]:
+            exact.fill_exactly(length)
+    best, sequences = [], None
+    for share in KEPT_FILLS:
+        kept = math.ceil(len(exact.plan) * share)
+        state = _Lengths(capacity, exact.left.copy(), exact.plan[:kept])
+        for lengths, copies in exact.plan[kept:]:
+            np.add.at(state.left, list(lengths), copies)
+        state.fit_rest()
+        found = sum(copies for _, copies in state.plan)
+        if sequences is None or found < sequences:
+            best, sequences = state.plan, found
+        if sequences == fewest:
+            break
+    return best
 
 
 def pack(spark: SparkSession, pieces: DataFrame, capacity: int, order_by: list[str]) -> DataFrame:

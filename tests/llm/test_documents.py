@@ -89,6 +89,13 @@ def test_plan_uses_each_piece_once_and_fills_gaps_exactly():
     assert sum(copies for _, copies in plan) == math.ceil(sum(k * v for k, v in counts.items()) / 10)
 
 
+def test_exact_fills_stay_when_best_fit_redoes_others():
+    counts = {20: 2, 13: 2, 12: 2, 10: 1, 9: 1, 8: 1, 6: 1, 4: 2, 2: 2}
+    plan = packing.plan_sequences(counts, 20)
+    assert sum(copies for _, copies in plan) == 7  # as few as by best fit alone, which fills only three
+    assert sum(copies for lengths, copies in plan if sum(lengths) == 20) == 4
+
+
 @pytest.mark.parametrize("block_bytes", [2000, 1 << 20])
 def test_passages_of_earlier_documents_go(docs, empty, block_bytes):
     first = {}
