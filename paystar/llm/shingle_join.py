@@ -300,6 +300,30 @@ def near_duplicate_groups(spark: SparkSession, docs: DataFrame, n: int = SHINGLE
     without words, and nulls, link with nothing. Rows without a doc_id take part in no
     group and get a null component. No pair of similar sets is missed.
     """
+    return near_duplicate_classes(spark, docs, n, percent).drop("class")
+
+
+def with_classes(docs: DataFrame, n: int = SHINGLE_WORDS) -> DataFrame:
+    """``docs`` with ``_class``, the hash of each text's set of ``n``-word shingles."""
+    names = docs.columns
+
+    def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in text.slices(batch.column(names.index("text"))):
+                found, owner = shingles(part, n)
+                documents = part.last - part.first
+                group = _class_of(found, owner, np.bincount(owner, minlength=documents))
+                yield pa.RecordBatch.from_arrays(
+                    [*batch.slice(part.first, documents).columns, pa.array(group.view(np.int64))], [*names, "_class"])
+
+    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema.fields)
+    return docs.mapInArrow(name, f"{fields}, _class long")
+
+
+def near_duplicate_classes(spark: SparkSession, docs: DataFrame, n: int = SHINGLE_WORDS,
+                           percent: int = PERCENT) -> DataFrame:
+    """As :func:`near_duplicate_groups`, with the ``class`` of each text, which tells apart
+    rows that share a doc_id (null without words)."""
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
     described = stored(spark, _describe(rows, n, percent), "shingles")
     usable = described.filter("n_shingles > 0 AND doc_id IS NOT NULL")
@@ -327,5 +351,5 @@ def near_duplicate_groups(spark: SparkSession, docs: DataFrame, n: int = SHINGLE
     found = named.join(lowest, "root").select("class", "component_id")
     return (described.select("doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("class")).alias("class"))
             .join(found, "class", "left")
-            .select("doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id"))
-                    .alias("component_id")))
+            .select("doc_id", "class", "n_shingles",
+                    F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id")).alias("component_id")))

@@ -36,14 +36,15 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) ->
     """Keep the document of smallest doc_id of every near-duplicate group.
 
     Texts without words, and documents without an id, all stay. Rows that repeat an
-    id and its text count as one.
+    id and its text count as one; different texts of one id are judged on their own.
     """
-    groups = shingle_join.near_duplicate_groups(spark, docs, NEAR_COPY_WORDS, NEAR_COPY_PERCENT)
-    gone = groups.filter("doc_id != component_id").select("doc_id").distinct()
-    kept = docs.join(gone, "doc_id", "left_anti").select(*docs.columns)
+    groups = shingle_join.near_duplicate_classes(spark, docs, NEAR_COPY_WORDS, NEAR_COPY_PERCENT)
+    gone = groups.filter("doc_id != component_id").select("doc_id", F.col("class").alias("_class")).distinct()
     repeated = docs.groupBy("doc_id").count().filter("count > 1 AND doc_id IS NOT NULL").select("doc_id")
-    once = kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
-    return kept.join(repeated, "doc_id", "left_anti").union(once.select(*docs.columns)).select(*docs.columns)
+    single = docs.join(repeated, "doc_id", "left_anti").join(gone, "doc_id", "left_anti")
+    once = docs.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
+    once = shingle_join.with_classes(once, NEAR_COPY_WORDS).join(gone, ["doc_id", "_class"], "left_anti")
+    return single.select(*docs.columns).union(once.select(*docs.columns))
 
 
 def mix_to_targets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -15,3 +15,11 @@ def test_near_copies_are_told_by_runs_of_five_words(spark):
     docs = spark.createDataFrame([(i, " ".join(t)) for i, t in texts], "doc_id long, text string")
     kept = stages.keep_one_of_each_group(spark, docs, "").collect()
     assert sorted(r["doc_id"] for r in kept) == [1, 4]
+
+
+def test_texts_that_share_an_id_are_judged_on_their_own(spark):
+    copied, own = (" ".join(f"{x}{i}" for i in range(50)) for x in "ab")
+    rows = [(1, copied, 7), (2, copied, 8), (2, own, 9), (2, own, 9), (3, copied, 5), (4, None, 1), (4, "", 1)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, size int")
+    kept = stages.keep_one_of_each_group(spark, docs, "").collect()
+    assert sorted(map(tuple, kept), key=str) == sorted([rows[0], rows[2], rows[5], rows[6]], key=str)
