@@ -65,24 +65,26 @@ def _memberships(table: dict[str, tuple[int, list[float]]], domains: list[str])
     return F.array(*[x / sum(raised[1:], raised[0]) for x in raised])
 
 
-def _rate(steps: list[list[float]], start: float) -> Column:
+def _rate(steps: list[list[float]], start: float, least: float) -> Column:
     """A document's rate after projected steps, each a change for each domain."""
     rate = F.lit(start)
     for step in steps:
         change = sum((F.col("_share")[k] * x for k, x in enumerate(step)), F.lit(0.0))
-        rate = F.greatest(F.lit(0.0), rate - change)
+        rate = F.greatest(F.lit(least), rate - change)
     return rate
 
 
 def mix(spark: SparkSession, docs: DataFrame, domain_column: str, targets: dict[str, float],
-        total_tokens: float | None = None, keep_text: bool = True) -> DataFrame:
+        total_tokens: float | None = None, keep_text: bool = True, least: float = 0.0) -> DataFrame:
     """``docs`` with ``n_tokens`` (words), ``domains`` (probability by domain) and ``rate``.
 
     ``targets`` gives the wanted share of tokens of each domain; ``domain_column``
     labels documents for the classifier (null or other labels teach nothing).
     ``total_tokens`` is the size of the mix; by default it is the smallest at which
-    no domain is thinned out. A null text counts as empty; texts without words have
-    rate 1. All rows and other columns are kept; ``keep_text=False`` leaves out the text.
+    no domain is thinned out. Single documents may still get a rate below 1, but none
+    below ``least``; the default size grows as far as that takes. A null text counts as
+    empty; texts without words have rate 1. All rows and other columns are kept;
+    ``keep_text=False`` leaves out the text.
     """
     domains = sorted(targets)
     wanted = np.array([targets[d] for d in domains]) / sum(targets.values())
@@ -95,19 +97,20 @@ def mix(spark: SparkSession, docs: DataFrame, domain_column: str, targets: dict[
     table = {r["_label"]: (r["n"], r["letters"]) for r in domain_table(described, domains).collect()}
     memberships = _memberships(table, domains)
     shares = stored(spark, described.filter("n_tokens > 0").select("n_tokens", memberships.alias("_share")), "shares")
-    steps, start = _solve(shares, wanted, total_tokens)
+    steps, start = _solve(shares, wanted, total_tokens, least)
     by_domain = F.map_from_arrays(F.array(*map(F.lit, domains)), F.col("_share"))
     return (described.withColumn("_share", memberships).drop("_letters", "_label")
             .withColumn("domains", by_domain)
-            .withColumn("rate", F.when(F.col("n_tokens") > 0, _rate(steps, start)).otherwise(1.0))
+            .withColumn("rate", F.when(F.col("n_tokens") > 0, _rate(steps, start, least)).otherwise(1.0))
             .drop("_share"))
 
 
-def _solve(shares: DataFrame, wanted: np.ndarray, total_tokens: float | None) -> tuple[list[list[float]], float]:
+def _solve(shares: DataFrame, wanted: np.ndarray, total_tokens: float | None,
+           least: float) -> tuple[list[list[float]], float]:
     """Steps that bring the expected tokens of each domain to the targets.
 
     A step moves each rate by the document's memberships times the differences,
-    scaled by the domains' overlap, and sets negative rates to zero.
+    scaled by the domains' overlap, and raises rates below ``least`` to it.
     """
     n = len(wanted)
     product = [F.sum(F.col("n_tokens") * F.col("_share")[i] * F.col("_share")[j]) for i in range(n) for j in range(n)]
@@ -121,14 +124,16 @@ def _solve(shares: DataFrame, wanted: np.ndarray, total_tokens: float | None) ->
     if not asked.any():
         return [], 1.0
     total = total_tokens or float((now[asked > 0] / asked[asked > 0]).max())
-    target, steps = total * asked / asked.sum(), []
+    steps = []
     inverse = np.linalg.pinv(overlap, rcond=1e-9)
     for _ in range(STEPS):
-        difference = now - target
+        if least and not total_tokens:  # documents held at the least rate can exceed a domain's target
+            total = max(total, float((now[asked > 0] / asked[asked > 0]).max()) * asked.sum())
+        difference = now - total * asked / asked.sum()
         if np.abs(difference).max() <= TOLERANCE * total:
             break
         steps.append((inverse @ difference).tolist())
-        rated = shares.withColumn("_tokens", F.col("n_tokens") * _rate(steps, 1.0))
+        rated = shares.withColumn("_tokens", F.col("n_tokens") * _rate(steps, 1.0, least))
         now = np.array(rated.agg(F.array(*[F.sum(F.col("_tokens") * F.col("_share")[i]) for i in range(n)])
                                  .alias("sizes")).first()["sizes"])
     return steps, 1.0

@@ -49,7 +49,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 def mix_to_targets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Repeat documents so that languages reach their target shares; none is thinned out."""
-    mixed = mixing.mix(spark, docs, "lang", queries.LANGUAGE_TARGETS)
+    mixed = mixing.mix(spark, docs, "lang", queries.LANGUAGE_TARGETS, least=1.0)
     return mixing.repeat_by_rate(mixed).select(*docs.columns)
 
 

@@ -1,6 +1,8 @@
 """Stages of the corpus pipeline on small documents made up for the tests."""
 
-from paystar.llm import stages
+import pytest
+
+from paystar.llm import mixing, queries, stages
 
 
 def test_near_copies_are_told_by_runs_of_five_words(spark):
@@ -23,3 +25,17 @@ def test_texts_that_share_an_id_are_judged_on_their_own(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string, size int")
     kept = stages.keep_one_of_each_group(spark, docs, "").collect()
     assert sorted(map(tuple, kept), key=str) == sorted([rows[0], rows[2], rows[5], rows[6]], key=str)
+
+
+def test_mixing_keeps_every_document(spark):
+    # mixed letters, so that no text belongs to one language alone
+    texts = [("en", "what week why how") if i % 4 else ("de", "größe über week quiz äöü") for i in range(400)]
+    rows = [(i, f"{text} {'wk' * (i % 7)} {'ö' * (i % 5)}", lang) for i, (lang, text) in enumerate(texts)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    mixed = stages.mix_to_targets(spark, docs, "").collect()
+    assert {r["doc_id"] for r in mixed} == set(range(400))
+    targets = queries.LANGUAGE_TARGETS
+    rated = mixing.mix(spark, docs, "lang", targets, least=1.0).collect()
+    tokens = {d: sum(r["n_tokens"] * r["domains"][d] * r["rate"] for r in rated) for d in ("en", "de")}
+    assert min(r["rate"] for r in rated) >= 1
+    assert tokens["en"] / tokens["de"] == pytest.approx(targets["en"] / targets["de"], rel=1e-3)
