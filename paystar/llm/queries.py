@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from paystar.llm import (
     impact_search,
     language_model,
+    license_notices,
     mixing,
     packing,
     prefix_forest,
@@ -22,7 +23,12 @@ from paystar.llm import (
     repeated_passages,
     shingle_join,
     token_counts,
+    vector_codes,
+    vectors,
+    whitening,
 )
+from paystar.llm.storage import stored
+from paystar.operators.joins import lookup_join
 
 COUNTING_TOKENIZER = "byte_bpe_50k.json"
 PACKING_TOKENIZER = "word_bpe_49k.json"
@@ -110,3 +116,46 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """The group of near copies that each document belongs to."""
     return shingle_join.near_duplicate_groups(spark, _table(spark, folder, "documents"))
+
+
+def licensed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Which license notices every document holds, and where the best-known phrases stand."""
+    templates = [*license_notices.PHRASES, *license_notices.NOTICES]
+    found = license_notices.find_notices(_table(spark, folder, "documents"), templates)
+    names = F.array(*[F.lit(template.label) for template in templates])
+
+    def labels(notices: Column) -> Column:
+        named = F.transform(notices, lambda notice: F.element_at(names, notice["template"] + 1))
+        return F.array_join(F.array_sort(F.array_distinct(named)), ",")
+
+    phrases = F.filter("notices", lambda notice: notice["template"] < len(license_notices.PHRASES))
+    return found.withColumn("phrases", phrases).select(
+        "doc_id", "n_words", F.size("phrases").cast("long").alias("n_base"),
+        F.array_min("phrases.first").alias("first_word"), F.array_max("phrases.first").alias("last_word"),
+        labels(F.col("phrases")).alias("base_labels"), labels(F.col("notices")).alias("labels"),
+        F.coalesce(F.array_max("notices.share"), F.lit(0.0)).alias("score"))
+
+
+def compressed_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding as 16 codebook entries, with its error and that of its label."""
+    table = _table(spark, folder, "embeddings").select("vec_id", "embedding", "label")
+    whole = stored(spark, vectors.whole_vectors(table, "vec_id", "embedding", 256, 16), "whole-vectors")
+    books = vector_codes.learn(whole, 16)
+    if books is None:
+        return spark.createDataFrame([], "vec_id long, code string, error long, label_error long, codebooks_sha256 string")
+    coded = stored(spark, vector_codes.encode(whole, books), "vector-codes")
+    totals = coded.groupBy(F.col("label").alias("_label")).agg(F.sum("error").alias("label_error"))
+    return lookup_join(coded, totals, F.col("label").eqNullSafe(F.col("_label"))).select(
+        F.col("id").alias("vec_id"), F.lower(F.hex("code")).alias("code"), "error", "label_error",
+        F.lit(books.digest()).alias("codebooks_sha256"))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding whitened along the four leading principal components of all."""
+    rows, fitted = whitening.whiten(spark, _table(spark, folder, "embeddings"))
+    explained = fitted.eigenvalues / fitted.variance if fitted and fitted.variance else []
+    shares = F.array(*[F.lit(float(share)) for share in explained]).cast("array<double>")
+    return rows.select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened")).select(
+        "vec_id", (F.col("place") + 1).alias("component"), F.lit(fitted.n if fitted else 0).cast("long").alias("n"),
+        "deviation", "whitened", F.get(shares, "place").alias("explained"),
+        F.lit(fitted.identity_error if fitted else 0.0).alias("identity_error"))

@@ -16,6 +16,7 @@ import pyarrow as pa
 import xxhash
 
 SLICE_BYTES = 1 << 20
+SLICE_TEXTS = 1 << 10
 LONG_WORD = 64  # bytes; longer words are hashed one by one
 
 IS_SPACE = np.zeros(256, bool)
@@ -52,7 +53,7 @@ class Words:
 
 def slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[TextSlice]:
     """The texts of a string array in slices of about ``slice_bytes`` (one long text
-    may exceed it). Nulls count as empty texts."""
+    may exceed it) and at most SLICE_TEXTS texts. Nulls count as empty texts."""
     if isinstance(texts, pa.ChunkedArray):
         texts = texts.combine_chunks()
     texts = texts.cast(pa.large_string())
@@ -66,16 +67,17 @@ def slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[TextSlic
     first = 0
     while first < len(texts):
         last = int(np.searchsorted(ends, ends[first] + slice_bytes, "right")) - 1
-        last = min(max(last, first + 1), len(texts))
+        last = min(max(last, first + 1), first + SLICE_TEXTS, len(texts))
         data = np.zeros(ends[last] - ends[first] + 8, np.uint8)
         data[:-8] = content[ends[first]:ends[last]]
         yield TextSlice(first, last, data, ends[first:last + 1] - ends[first])
         first = last
 
 
-def words(text: TextSlice, cut: np.ndarray | None = None) -> Words:
-    """The words of each document of a slice, split further before the bytes marked in ``cut``."""
-    inside = ~IS_SPACE[text.data[:-8]]
+def words(text: TextSlice, cut: np.ndarray | None = None, space: np.ndarray = IS_SPACE) -> Words:
+    """The words of each document of a slice, split further before the bytes marked in
+    ``cut``. ``space`` tells which bytes stand between words."""
+    inside = ~space[text.data[:-8]]
     opens, closes = inside.copy(), inside.copy()
     opens[1:] &= ~inside[:-1]
     closes[:-1] &= ~inside[1:]

@@ -88,3 +88,29 @@ def first_k(query: np.ndarray, vector: np.ndarray, cost: np.ndarray, k: int) ->
     order = np.lexsort((vector, cost, query))
     start = np.searchsorted(query[order], query[order])
     return order[np.arange(len(order)) - start < k]
+
+
+def whole_vectors(df: DataFrame, id_column: str, vector_column: str, scale: int, parts: int = 1) -> DataFrame:
+    """``df`` with its vectors as ``vector``, each component x as the long floor(``scale`` * x).
+
+    Left out: null and empty vectors, those with null or non-finite components, and
+    those without the usual number of components. That is the most common one that
+    ``parts`` divides, the larger of equally common ones. Repeated rows and rows
+    without an id stay. The id is ``id``; all other columns keep their names.
+    """
+    others = [F.col(f"`{name}`") for name in df.columns if name not in (id_column, vector_column, "id", "vector")]
+    rows = df.select(F.col(f"`{id_column}`").cast("long").alias("id"),
+                     F.col(f"`{vector_column}`").cast("array<double>").alias("vector"), *others)
+    rows = rows.filter((F.size("vector") > 0) & (F.size("vector") % parts == 0)
+                       & F.forall("vector", lambda x: x.isNotNull() & (F.abs(x) < float("inf"))))
+    size = F.size("vector").alias("size")
+    usual = rows.groupBy(size).count().orderBy(F.desc("count"), F.desc("size")).first()
+    return (rows.filter(F.size("vector") == (usual["size"] if usual else 0))
+            .withColumn("vector", F.transform("vector", lambda x: F.floor(x * scale).cast("long"))))
+
+
+def matrix_of(batch: pa.RecordBatch | pa.Table) -> np.ndarray:
+    """The column ``vector`` of equally long vectors as a matrix, one row each."""
+    column = batch.column("vector")
+    column = column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
+    return column.flatten().to_numpy(zero_copy_only=False).reshape(batch.num_rows, -1)
