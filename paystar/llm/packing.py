@@ -47,6 +47,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: in
             for part in text.slices(batch.column("text")):
                 yield _cut(batch.column("id").slice(part.first, part.last - part.first),
                            *_document_ids(encoder, part, end_id), capacity, id_column)
+        encoder.clear()
 
     return rows.mapInArrow(encode, schema)
 

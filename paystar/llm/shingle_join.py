@@ -131,12 +131,12 @@ def _describe(docs: DataFrame, n: int, percent: int) -> DataFrame:
                 wanted = np.where(count > 0, count - least_shared(count, percent) + 1, 0)
                 rare = names[text.spans_to_ranges(start, wanted)].view(np.int64)
                 point = np.bincount(owner * COORDINATES + (found >> np.uint64(56)).astype(np.int64),
-                                    minlength=documents * COORDINATES).astype("<i4")
+                                    minlength=documents * COORDINATES)
                 yield pa.RecordBatch.from_arrays([
                     batch.column("doc_id").slice(part.first, documents), pa.array(count),
                     pa.array(group.view(np.int64)),
                     pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(wanted)), pa.int32()), pa.array(rare)),
-                    pa.array([x.tobytes() for x in point.reshape(documents, COORDINATES)], pa.binary())],
+                    _packed(point.reshape(documents, COORDINATES))],
                     ["doc_id", "n_shingles", "class", "rare", "point"])
 
     return docs.mapInArrow(describe, "doc_id long, n_shingles long, class long, rare array<long>, point binary")
@@ -195,8 +195,21 @@ def _verified(spark: SparkSession, docs: DataFrame, classes: DataFrame, pairs: D
                   .mapInArrow(compare, "a long, b long"), "similar")
 
 
+def _packed(points: np.ndarray) -> pa.Array:
+    """Points as bytes: one for each coordinate if none exceeds 255, else four."""
+    small = points.max(axis=1, initial=0) < 256
+    return pa.array([point.astype(np.uint8 if one else "<i4").tobytes() for point, one in zip(points, small)],
+                    pa.binary())
+
+
 def _points(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    return np.frombuffer(b"".join(column.to_pylist()), "<i4").reshape(-1, COORDINATES)
+    packed = column.to_pylist()
+    small = np.array([len(point) == COORDINATES for point in packed], bool)
+    points = np.empty((len(packed), COORDINATES), np.int32)
+    for kind, own in ((np.uint8, small), ("<i4", ~small)):
+        content = b"".join([packed[i] for i in np.flatnonzero(own)])
+        points[own] = np.frombuffer(content, kind).reshape(-1, COORDINATES)
+    return points
 
 
 def _shares(a: np.ndarray, b: np.ndarray) -> np.ndarray:

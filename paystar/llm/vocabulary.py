@@ -1,4 +1,4 @@
-"""Tokenizer results for pieces of text that recur, kept per worker process.
+"""Tokenizer results for pieces of text that recur within a task.
 
 A byte-pair tokenizer splits text at certain places whatever stands around them.
 Between two such places a text can be encoded alone, and in natural language
@@ -33,6 +33,8 @@ class PieceEncoder:
         self.clear()
 
     def clear(self) -> None:
+        """Forget all pieces. Tables take memory only as they fill, so a task that ends
+        with this leaves little behind in its worker process."""
         self.keys = np.zeros(SLOTS, np.uint64)
         self.lengths = np.zeros(SLOTS, np.int32)
         self.places = np.zeros(SLOTS, np.int32)
@@ -106,7 +108,7 @@ class PieceEncoder:
 
 @lru_cache(maxsize=2)
 def piece_encoder(tokenizer_json: str) -> PieceEncoder:
-    """The worker's encoder for one tokenizer, kept from task to task."""
+    """The worker's encoder for one tokenizer, which stays parsed from task to task."""
     return PieceEncoder(tokenizer_json)
 
 
