@@ -14,8 +14,9 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-from paystar.operators import changes, quality, records, reports, star
-from paystar.plans import etl, upserts
+from paystar.operators import (changes, names_in_time, quality, records, reports,
+                               star)
+from paystar.plans import dimensions, employee_history, etl, upserts
 from paystar.schemas import FACT_SCHEMA, FACT_TABLE
 from paystar.session import scratch_path
 from paystar.sinks import csv as csv_sink
@@ -323,6 +324,27 @@ def upsert_dim_employee(spark, base, out: str | None = None):
     return upserts.upsert_dim_employee(spark, extract, root)
 
 
+def dim_employee_history(spark, base, out: str | None = None):
+    """Merge the employee extracts into the stored history, then merge them again (a no-op)."""
+    root = _out(spark, out, "employee-history")
+    extracts = t.employees(spark, base)
+    employee_history.merge_employee_extracts(spark, extracts, root)
+    return employee_history.merge_employee_extracts(spark, extracts, root)
+
+
+def employee_names_at_pay_period(spark, base):
+    """Every payroll row with the names its employee had when the pay period ended."""
+    return names_in_time.employee_names_at_pay_period(t.pay_records(spark, base), t.employees(spark, base))
+
+
+def conform_star_dimensions(spark, base, out: str | None = None):
+    """Write the three dimensions with one row for every key in use; return their members."""
+    written = dimensions.conform_star_dimensions(
+        spark, t.pay_records(spark, base), t.employees(spark, base), t.agencies(spark, base),
+        t.job_titles(spark, base), _out(spark, out, "conformed-dimensions"))
+    return dimensions.dimension_members(written)
+
+
 def incremental_ingest_new_files(spark, base, out: str | None = None):
     """Ingest all landed files, then run again with nothing new (a no-op)."""
     root = _out(spark, out, "incremental-raw")
