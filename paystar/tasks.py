@@ -11,12 +11,16 @@ from __future__ import annotations
 
 import hashlib
 import uuid
+from dataclasses import replace
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from paystar.operators import (changes, names_in_time, quality, records, reports,
                                star)
-from paystar.plans import dimensions, employee_history, etl, upserts
+from paystar.plans import (aggregate_upkeep, dimensions, employee_history, etl,
+                           upserts)
+from paystar.plans.releases import ReportingLayer
 from paystar.schemas import FACT_SCHEMA, FACT_TABLE
 from paystar.session import scratch_path
 from paystar.sinks import csv as csv_sink
@@ -316,6 +320,16 @@ def merge_pay_records_into_fact(spark, base, out: str | None = None,
     return upserts.merge_pay_files_into_fact(spark, pay, root, max_files_per_merge)
 
 
+def maintain_payroll_aggregate(spark, base, out: str | None = None):
+    """Keep the agency-by-title aggregate through two arrivals: the earlier half of the
+    landed files, then all of them."""
+    root = _out(spark, out, "payroll-aggregate")
+    pay = t.pay_records(spark, base)
+    middle = pay.agg(F.percentile_approx("LandedAt", 0.5)).first()[0]
+    aggregate_upkeep.maintain_payroll_aggregate(spark, pay.where(F.col("LandedAt") < middle), root)
+    return aggregate_upkeep.maintain_payroll_aggregate(spark, pay, root)
+
+
 def upsert_dim_employee(spark, base, out: str | None = None):
     """Merge the employee extracts into the dimension, then merge them again (a no-op)."""
     root = _out(spark, out, "dim-employee")
@@ -441,6 +455,16 @@ def promote_to_edw(spark, base, out: str | None = None, target: str = "replace")
                                    report)
 
 
+def publish_reporting_releases(spark, base, out: str | None = None, cutoff: str = "2025-01-01T00:00:00Z"):
+    """Publish the star of the rows landed before ``cutoff``, then that of all rows; list both releases."""
+    layer = ReportingLayer(spark, _out(spark, out, "releases"))
+    inputs = etl.PayrollInputs.read(spark, base)
+    early = inputs.pay_records.where(F.col("LandedAt") < F.lit(cutoff).cast("timestamp"))
+    layer.publish(replace(inputs, pay_records=early), 1)
+    layer.publish(inputs, 2)
+    return layer.contents()
+
+
 def run_payroll_etl(spark, base, out: str | None = None, namespace: str | None = None):
     """Run the whole ETL into ``out``; rerunning with the same ``out`` rewrites the same
     tables (``namespace`` prefixes their databases, by default a name made from ``out``)."""
