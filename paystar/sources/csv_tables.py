@@ -13,6 +13,7 @@ import csv
 import re
 from urllib.parse import unquote
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (DataType, IntegralType, NumericType, StringType,
@@ -22,9 +23,10 @@ from paystar.sinks.csv import CSV_READ_OPTIONS
 from paystar.sources.csv_files import number_in_file_order, scan_text, union_by_name
 
 
-def _files_by_header(spark: SparkSession, paths: str | list[str]) -> list[tuple[list[str], list[str]]]:
+def _files_by_header(spark: SparkSession, paths: str | list[str],
+                     recursive: bool) -> list[tuple[list[str], list[str]]]:
     """(column names, files) for each header that occurs. Only paths and headers reach the driver."""
-    headers = (scan_text(spark.read, paths).filter("_block = 0")
+    headers = (scan_text(spark.read.option("recursiveFileLookup", recursive), paths).filter("_block = 0")
                .groupBy("_file").agg(F.min_by("Line", "_id").alias("header")))
     groups = headers.groupBy("header").agg(F.collect_list("_file").alias("files")).collect()
 
@@ -59,13 +61,29 @@ def _read_alike(spark: SparkSession, names: list[str], files: list[str], schema:
          else F.lit(None).cast(field.dataType)).alias(field.name) for field in schema])
 
 
-def read_csv_table(spark: SparkSession, paths: str | list[str], schema: StructType) -> DataFrame:
+def read_csv_table(spark: SparkSession, paths: str | list[str], schema: StructType,
+                   recursive: bool = False) -> DataFrame:
     """The columns of ``schema`` from CSV files, folders or globs.
 
     Empty fields are null, and so is ``NA`` in numeric columns; ``2021.0`` is a whole
     number. A column that a file lacks is null, except that SourceFile, SourceLine
     (records, counting the header as 1) and LandedAt (the file's modification time)
     then come from the file itself. Columns that ``schema`` does not name are ignored.
+    With ``recursive`` the files of all folders below ``paths`` are read.
     """
-    parts = [_read_alike(spark, names, files, schema) for names, files in _files_by_header(spark, paths)]
+    parts = [_read_alike(spark, names, files, schema) for names, files in _files_by_header(spark, paths, recursive)]
     return union_by_name(parts) if parts else spark.createDataFrame([], schema)
+
+
+def read_csv_prefix(spark: SparkSession, storage: str, prefix: str, schema: StructType) -> DataFrame:
+    """:func:`read_csv_table` for all files whose path below ``storage`` starts with ``prefix``.
+
+    As in an object store, ``raw_`` takes ``raw_a.csv`` and ``raw_x/b.csv`` but not
+    ``old/raw_a.csv``. Without such files the table is empty and has its types.
+    """
+    try:
+        return read_csv_table(spark, f"{storage.rstrip('/')}/{prefix}*", schema, recursive=True)
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
