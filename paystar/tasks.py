@@ -16,10 +16,10 @@ from dataclasses import replace
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from paystar.operators import (changes, names_in_time, quality, records, reports,
+from paystar.operators import (careers, changes, names_in_time, quality, records, reports,
                                star)
 from paystar.plans import (aggregate_upkeep, dimensions, employee_history, etl,
-                           upserts)
+                           fact_by_employee, headcount, upserts, withdrawals)
 from paystar.plans.releases import ReportingLayer
 from paystar.schemas import FACT_SCHEMA, FACT_TABLE
 from paystar.session import scratch_path
@@ -455,6 +455,42 @@ def promote_to_edw(spark, base, out: str | None = None, target: str = "replace")
                                    report)
 
 
+def store_fact_by_employee(spark, base, out: str | None = None):
+    """Store the fact and the employees by employee ID; return each employee's pay from them."""
+    root, ns = _out(spark, out, "fact-by-employee"), _namespace(out)
+    ensure_database(spark, ns, f"{root}/warehouse/{ns}")
+    names = records.latest_employees(t.employees(spark, base)).drop("ExtractedAt")
+    stored = fact_by_employee.store_fact_by_employee(spark, star.fact_payroll(t.pay_records(spark, base)), names, ns)
+    return fact_by_employee.pay_by_employee(*stored)
+
+
+def headcount_over_any_years(spark, base, out: str | None = None):
+    """Store who was paid by agency and year as sketches, and estimate people over every span of years."""
+    root = _out(spark, out, "headcounts")
+    return headcount.headcount_over_any_years(headcount.update_headcounts(spark, t.pay_records(spark, base), root))
+
+
+def withdraw_payroll_file(spark, base, out: str | None = None, file: str | None = None):
+    """Merge all landed files, then withdraw one (by default the last to land); list the records that changed."""
+    root = _out(spark, out, "withdrawal")
+    pay = t.pay_records(spark, base)
+    aggregate_upkeep.maintain_payroll_aggregate(spark, pay, root)
+    if file is None:
+        last = pay.agg(F.max(F.struct("LandedAt", "SourceFile")).alias("last")).first()["last"]
+        file = last["SourceFile"] if last else ""
+    return withdrawals.withdraw_payroll_file(spark, pay, file, root)
+
+
+def spend_ledger_by_landing_year(spark, base):
+    """Each agency's spend booked to the year in which it became known."""
+    return careers.spend_ledger_by_landing_year(t.pay_records(spark, base))
+
+
+def employee_career_spells(spark, base):
+    """How long each employee held a title at an agency, and whether they then moved or left."""
+    return careers.employee_career_spells(t.pay_records(spark, base))
+
+
 def publish_reporting_releases(spark, base, out: str | None = None, cutoff: str = "2025-01-01T00:00:00Z"):
     """Publish the star of the rows landed before ``cutoff``, then that of all rows; list both releases."""
     layer = ReportingLayer(spark, _out(spark, out, "releases"))

@@ -10,6 +10,7 @@ from paystar.operators.star import payroll_aggregate
 from paystar.plans import aggregate_upkeep, releases
 from paystar.plans.etl import PayrollInputs
 from paystar.plans.releases import ReportingLayer
+from paystar.plans.withdrawals import withdraw_payroll_file
 from paystar.plans.upserts import YearSegmentedRecords, merge_pay_files_into_fact
 from rows import T0, agency_rows, employee_rows, pay_rows, title_rows
 
@@ -61,6 +62,22 @@ def test_aggregate_resumes_after_a_stop_and_reads_changed_years_only(spark, tmp_
     assert held(result) == wanted(pay.union(late))
 
 
+@pytest.mark.parametrize("file", ["f6.csv", "f2.csv"])
+def test_a_withdrawn_file_leaves_no_trace(spark, tmp_path, file):
+    root, pay = str(tmp_path), landed_files(spark, seed=9).cache()
+    others = pay.where(f"SourceFile != '{file}'")
+    aggregate_upkeep.maintain_payroll_aggregate(spark, pay, root)
+    changes = withdraw_payroll_file(spark, pay, file, root)
+    taken = latest_pay_records(pay).where(f"SourceFile = '{file}'").count()
+    assert changes.count() == taken > 0
+    records = YearSegmentedRecords(spark, f"{root}/records")
+    assert set(records.read().collect()) == set(latest_pay_records(others).collect())
+    merge = records.mapping()[0]
+    assert withdraw_payroll_file(spark, pay, file, root).count() == 0 and records.mapping()[0] == merge
+    assert held(aggregate_upkeep.maintain_payroll_aggregate(spark, pay, root)) == wanted(others)
+    assert withdraw_payroll_file(spark, pay, file, f"{root}/empty").count() == 0
+
+
 def test_readers_see_whole_releases_only(spark, tmp_path, monkeypatch):
     layer = ReportingLayer(spark, str(tmp_path))
     with pytest.raises(LookupError):
