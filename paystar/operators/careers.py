@@ -55,14 +55,15 @@ def employee_career_spells(pay: DataFrame, from_year: int = FROM_YEAR, to_year:
     years = (pay.where(F.col("FiscalYear").between(from_year, to_year))
              .select(clean_id("EmployeeID").alias("EmployeeID"), "AgencyID", "TitleCode", "FiscalYear", spend().alias("spend"))
              .dropna(subset=held).groupBy(*held, "FiscalYear").agg(F.sum("spend").alias("spend")))
+    # all that follows is by employee, so the yearly sums are shuffled once more and payroll is read once
+    years = years.withColumn("paid", F.collect_set("FiscalYear").over(Window.partitionBy("EmployeeID")))
     run = F.col("FiscalYear") - F.row_number().over(Window.partitionBy(*held).orderBy("FiscalYear"))
     spells = years.withColumn("run", run).groupBy(*held, "run").agg(
         F.min("FiscalYear").alias("first_year"), F.max("FiscalYear").alias("last_year"),
-        F.sum("spend").cast("decimal(38,2)").alias("spend"))
-    paid = years.groupBy("EmployeeID").agg(F.collect_set("FiscalYear").alias("paid"))
+        F.sum("spend").cast("decimal(38,2)").alias("spend"), F.first("paid").alias("paid"))
     outcome = (F.when(F.col("last_year") == to_year, "current")
                .when(F.array_contains("paid", F.col("last_year") + 1), "moved").otherwise("left"))
-    return spells.join(paid, "EmployeeID").select(*held, "first_year", "last_year", outcome.alias("outcome"), "spend")
+    return spells.select(*held, "first_year", "last_year", outcome.alias("outcome"), "spend")
 
 
 EMPLOYEE_CAREER_SPELLS_SQL = f"""

@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paystar.functions.columns import clean_id, period_date, spend
-from paystar.schemas import PAY_RECORD_COLUMNS
 
 
 def _total(value: Column | str) -> Column:
@@ -39,9 +38,8 @@ def restatement_impact_by_agency_year(pay: DataFrame) -> DataFrame:
     """
     key = ["FiscalYear", "PayrollNumber", "AgencyID", "clean_id", "TitleCode"]
     order = ["LandedAt", "SourceFile", "SourceLine"]
-    rest = [F.col(c).alias(f"row_{c}") for c in PAY_RECORD_COLUMNS if c not in order]
     rows = pay.withColumn("clean_id", clean_id()).dropna(subset=key)
-    version = F.struct(*order, spend().alias("spend"), *rest)
+    version = F.struct(*order, spend().alias("spend"))
     restated = (rows.groupBy(*key).agg(F.min(version).alias("first"), F.max(version).alias("latest"))
                 .where("first != latest"))
     return (restated.groupBy("AgencyID", "FiscalYear")

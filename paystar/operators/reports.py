@@ -632,14 +632,19 @@ def sample_pay_records_for_audit(pay: DataFrame, fraction: float = 0.01,
                                  seed: int = 20240701) -> DataFrame:
     """A reproducible Bernoulli sample of payroll rows (each copy drawn on its own).
 
-    Chance comes from a hash of the row, its copy number and the seed, so the
-    sample does not depend on how the input is split. Copies are numbered by
-    an aggregate, which counts them before the shuffle.
+    Chance comes from a hash of the row's landing position, its copy number and the
+    seed, so the sample does not depend on how the input is split. Rows of one position
+    are copies, so positions alone are counted and drawn; whole rows are read for those drawn.
     """
-    numbered = (pay.groupBy(*pay.columns).agg(F.count(F.lit(1)).alias("copies"))
-                .withColumn("copy", F.explode(F.sequence(F.lit(1).cast("long"), "copies"))))
-    draw = F.pmod(F.xxhash64(*pay.columns, "copy", F.lit(seed)), F.lit(1 << 40)) / (1 << 40)
-    return numbered.where(draw < fraction).select(*pay.columns)
+    position = ["SourceFile", "SourceLine"]
+
+    def drawn(copy):
+        return F.pmod(F.xxhash64(*position, copy, F.lit(seed)), F.lit(1 << 40)) / (1 << 40) < fraction
+    draws = (pay.groupBy(*position).agg(F.count(F.lit(1)).alias("copies"))
+             .select(*position, F.filter(F.sequence(F.lit(1).cast("long"), "copies"), drawn).alias("drawn"))
+             .where(F.size("drawn") > 0))
+    rows = lookup_join(pay, draws, position, "inner").dropDuplicates(position)
+    return rows.withColumn("drawn", F.explode("drawn")).select(*pay.columns)
 
 
 def overtime_anomaly_flags(pay: DataFrame, z_threshold: float = 3.0,

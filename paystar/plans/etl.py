@@ -177,15 +177,19 @@ def read_fact_year(spark: SparkSession, path: str, fiscal_year: int | None) -> D
     return rows.select(*FACT_COLUMNS)
 
 
-def quarantine_invalid_rows(spark: SparkSession, pay: DataFrame, clean_path: str,
-                            quarantine_path: str, from_year: int = quality.DEFAULT_FROM_YEAR,
-                            to_year: int = quality.DEFAULT_TO_YEAR) -> DataFrame:
-    """Write valid rows to ``clean_path`` and failing rows with their reasons
-    to ``quarantine_path``; return the quarantined rows."""
-    clean, quarantined = quality.split_valid_rows(pay, from_year, to_year)
-    clean.write.mode("overwrite").parquet(clean_path)
-    quarantined.write.mode("overwrite").parquet(quarantine_path)
-    return spark.read.parquet(quarantine_path)
+def quarantine_invalid_rows(spark: SparkSession, pay: DataFrame, root: str,
+                            from_year: int = quality.DEFAULT_FROM_YEAR,
+                            to_year: int = quality.DEFAULT_TO_YEAR) -> tuple[DataFrame, DataFrame]:
+    """Check every row once and write all of them, apart by whether they failed; return
+    (valid rows, failing rows with their ``reasons``).
+
+    They lie in ``<root>/rejected=0`` and ``<root>/rejected=1``, so each is read alone.
+    """
+    tagged = quality.with_rejection_reasons(pay, from_year, to_year).withColumn(
+        "rejected", (F.size("reasons") > 0).cast("int"))
+    tagged.write.mode("overwrite").partitionBy("rejected").parquet(root)
+    written = spark.read.schema(tagged.schema).parquet(root)
+    return (written.where("rejected = 0").drop("rejected", "reasons"), written.where("rejected = 1").drop("rejected"))
 
 
 # ----------------------------------------------------------------- staging
@@ -239,18 +243,18 @@ def load_star_staging(spark: SparkSession, star_tables: dict[str, DataFrame],
 # --------------------------------------------------------------- promotion
 
 def promote_to_edw(spark: SparkSession, target: StagingTarget, edw_database: str,
-                   edw_location: str, load_report: DataFrame | None = None) -> DataFrame | None:
+                   edw_location: str, load_report: DataFrame | None = None) -> DataFrame:
     """Replace the reporting dimensions and fact with the staged tables, then
     recompute PayrollAggregate from the promoted fact; return that aggregate.
 
-    A target with a FAILED load in ``load_report`` is not promoted (None is
-    returned). Nothing is deduplicated: the fact has no key.
+    A target with a FAILED load in ``load_report`` is not promoted; the error names the
+    tables that failed. Nothing is deduplicated: the fact has no key.
     """
     if load_report is not None:
-        failed = (load_report.where((F.col("target") == target.name)
-                                    & (F.col("status") != "OK")).limit(1).count())
+        failed = load_report.where((F.col("target") == target.name) & (F.col("status") != "OK")).collect()
         if failed:
-            return None
+            raise RuntimeError(f"{target.name} is not promoted, since loads failed: "
+                               + ", ".join(sorted(row.table_name for row in failed)))
     ensure_database(spark, edw_database, edw_location)
     edw = StagingTarget("edw", "replace", edw_database)
     run_all({name: (lambda n=name: spark.table(target.table(n)).write.mode("overwrite")

@@ -263,8 +263,7 @@ def payroll_validation_report(spark, base, from_year: int = 2015, to_year: int =
 def quarantine_invalid_pay_rows(spark, base, out: str | None = None):
     """Write clean and quarantined rows; return the quarantined ones."""
     root = _out(spark, out, "quarantine")
-    return etl.quarantine_invalid_rows(spark, t.pay_records(spark, base),
-                                            f"{root}/clean", f"{root}/quarantine")
+    return etl.quarantine_invalid_rows(spark, t.pay_records(spark, base), f"{root}/checked_rows")[1]
 
 
 def duplicate_pay_rows(spark, base):

@@ -180,7 +180,8 @@ def test_failed_load_is_reported_and_blocks_promotion(spark, work):
                                         continue_on_error=True)
     failed = {(r.target, r.table_name) for r in report.where("status = 'FAILED'").collect()}
     assert failed == {("position", "DimAgency")} and report.count() == 15
-    assert etl.promote_to_edw(spark, targets[2], ns + "_edw", f"{work}/edw", report) is None
+    with pytest.raises(RuntimeError, match="position is not promoted.*DimAgency"):
+        etl.promote_to_edw(spark, targets[2], ns + "_edw", f"{work}/edw", report)
     assert etl.promote_to_edw(spark, targets[0], ns + "_edw", f"{work}/edw",
                                    report).count() == 1
     with pytest.raises(Exception):

@@ -35,8 +35,20 @@ def test_no_python_evaluation(spark, sf, capsys, name):
 
 def test_csv_lines_are_tokenized_once(spark, sf, capsys):
     text = plan_text(tasks.parse_payroll_files(spark, sf), capsys)
-    # the data lines and the header lines each split once (a filter may re-split)
-    assert text.count("regexp_extract_all") <= 4
+    # once for data lines, once for header lines
+    assert text.count("regexp_extract_all") == 2
+
+
+@pytest.mark.parametrize("name,scans", [("csv_file_validation_report", 2), ("restatement_impact_by_agency_year", 1),
+                                        ("spend_ledger_by_landing_year", 1), ("employee_career_spells", 1)])
+def test_reports_read_their_table_no_more_than_needed(spark, sf, capsys, name, scans):
+    text = plan_text(getattr(tasks, name)(spark, sf), capsys)
+    assert len(re.findall(r"^\(\d+\) Scan parquet", text, re.M)) <= scans
+
+
+def test_audit_sample_shuffles_positions_only(spark, sf, capsys):
+    text = plan_text(tasks.sample_pay_records_for_audit(spark, sf), capsys)
+    assert "BroadcastHashJoin" in text and "ReadSchema: struct<SourceFile:string,SourceLine:bigint>" in text
 
 
 def test_master_lookups_are_broadcast(spark, sf, capsys):
