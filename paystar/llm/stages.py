@@ -7,7 +7,7 @@ there is such a column, change only when lines are deleted.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paystar.llm import mixing, packing, quality, queries, repeated_lines, shingle_join
@@ -16,20 +16,29 @@ NEAR_COPY_WORDS = 5  # in a shingle
 NEAR_COPY_PERCENT = 80  # of the shingles of two documents that both hold
 
 
+def _set_aside(docs: DataFrame, *names: str) -> tuple[DataFrame, list[Column]]:
+    """``docs`` with columns called ``names`` renamed, so that a step can use these names,
+    and the columns that bring back the original table."""
+    own = {name: f"_own_{name}" for name in docs.columns if name in names}
+    return docs.withColumnsRenamed(own), [F.col(f"`{own.get(name, name)}`").alias(name) for name in docs.columns]
+
+
 def keep_good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that the quality classifier, fitted on the folder's labels, rejects."""
     model = quality.train(docs, queries.quality_labels(spark, folder))
-    return quality.score(docs, model).filter(F.col("score") >= quality.ACCEPTED_FROM).select(*docs.columns)
+    docs, columns = _set_aside(docs, "score")
+    return quality.score(docs, model).filter(F.col("score") >= quality.ACCEPTED_FROM).select(*columns)
 
 
 def delete_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Delete later copies of repeated line runs; documents left without any text go too."""
+    docs, columns = _set_aside(docs, "n_lines", "n_deleted")
     cleaned = repeated_lines.delete_repeated(spark, docs)
     cleaned = cleaned.filter((F.col("n_deleted") == 0) | (F.trim("text") != ""))
     if "n_chars" in docs.columns:
         length = F.length("text").cast(docs.schema["n_chars"].dataType)
         cleaned = cleaned.withColumn("n_chars", F.when(F.col("n_deleted") > 0, length).otherwise(F.col("n_chars")))
-    return cleaned.select(*docs.columns)
+    return cleaned.select(*columns)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -49,8 +58,9 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 def mix_to_targets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Repeat documents so that languages reach their target shares; none is thinned out."""
+    docs, columns = _set_aside(docs, "n_tokens", "domains", "rate")
     mixed = mixing.mix(spark, docs, "lang", queries.LANGUAGE_TARGETS, least=1.0)
-    return mixing.repeat_by_rate(mixed).select(*docs.columns)
+    return mixing.repeat_by_rate(mixed).select(*columns)
 
 
 def pack_into_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
