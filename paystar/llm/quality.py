@@ -75,15 +75,15 @@ def _descend(rows: list[np.ndarray], ratio: np.ndarray, label: np.ndarray) -> tu
     Each document's scaled features are brought to length one, so that long
     documents do not outweigh short ones in the updates.
     """
-    values = [ratio[r] for r in rows]
-    square = [float(v @ v) + 1 for v in values]
+    square = [float(ratio[r] @ ratio[r]) + 1 for r in rows]
     share = {y: len(label) / (2 * max((label == y).sum(), 1)) for y in (-1, 1)}
     limit = np.array([COST * share[y] for y in label.tolist()])
     alpha, weights, bias = np.zeros(len(rows)), np.zeros(DIMENSIONS), 0.0
     order = np.random.default_rng(7)
     for _ in range(PASSES):
         for i in order.permutation(len(rows)).tolist():
-            y, r, v = label[i], rows[i], values[i]
+            y, r = label[i], rows[i]
+            v = ratio[r]
             slope = y * (float(weights[r] @ v) + bias) - 1
             new = min(max(alpha[i] - slope / square[i], 0.0), limit[i])
             if new != alpha[i]:
@@ -105,13 +105,13 @@ def fit(found: np.ndarray, good: np.ndarray) -> QualityModel:
         return QualityModel(np.zeros(DIMENSIONS), 0.0, 0.0, float(np.log(prior / (1 - prior))))
     in_good, in_bad = (1 + found[good == y].sum(0, dtype=float) for y in (1, 0))
     ratio = np.log(in_good / (counts[1] + 2)) - np.log(in_bad / (counts[0] + 2))
-    rows = [np.flatnonzero(x) for x in found]
+    rows = [np.flatnonzero(x).astype(np.int16) for x in found]  # the driver holds these, so they are kept small
     label = np.where(good == 1, 1, -1)
 
     unseen = np.arange(len(rows)) % 4 == 0  # rows come in random order
     kept = np.flatnonzero(~unseen)
     weights, bias = _descend([rows[i] for i in kept], ratio, label[kept])
-    margin = found[unseen].astype(float) @ weights + bias
+    margin = np.array([weights[rows[i]].sum() for i in np.flatnonzero(unseen)]) + bias
     slope, shift = _logistic(margin, good[unseen].astype(float))
     return QualityModel(*_descend(rows, ratio, label), slope, shift)
 
@@ -155,7 +155,7 @@ def train(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_TRAINING_ROWS)
     found = (texts.mapInArrow(describe, schema).orderBy(F.xxhash64("doc_id"), "doc_id", "bits")
              .limit(max_rows).toArrow())
     bits = np.frombuffer(b"".join(found["bits"].to_pylist()), np.uint8).reshape(-1, DIMENSIONS // 8)
-    return fit(np.unpackbits(bits, axis=1).astype(bool), found["quality"].to_numpy())
+    return fit(np.unpackbits(bits, axis=1).view(bool), found["quality"].to_numpy())
 
 
 def score(docs: DataFrame, model: QualityModel) -> DataFrame:
