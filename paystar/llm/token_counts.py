@@ -58,6 +58,5 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, id_column: str = "doc_id"
                 n_bytes[part.first:part.last] = np.diff(part.offsets)
             yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(n_bytes), pa.array(n_tokens)],
                                              [id_column, "n_bytes", "n_tokens"])
-        encoder.clear()
 
     return rows.mapInArrow(count, schema)
