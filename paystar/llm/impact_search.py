@@ -1,14 +1,18 @@
 """Exact search for the largest inner products by an impact-ordered index.
 
-The index of a block holds, for each impact (the size of a component), the
-components of that impact as postings. Segments are processed by descending
-impact for all queries at once. After each, the length of what a vector has left
-bounds how far its score can still move; a query block stops when that proves all
-but a few vectors to be out, and the vectors that may be in are scored exactly.
+The index of a block lists, for each range of impacts (sizes of components), the
+components in it as postings: which vector, which dimension, what value. Segments
+are processed by descending impact, and each adds its postings to the scores.
+After each, the length of what a vector has left bounds how far its score can
+still move; a query stops when that proves all but a few vectors to be out, and
+the vectors that may be in are scored exactly. Postings of later segments are
+then never read.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,45 +20,58 @@ from pyspark.sql import functions as F
 from paystar.llm import vectors
 from paystar.llm.storage import stored
 
-QUERIES_AT_ONCE = 128
-SEGMENTS = 6
-MEMBERS_LEFT = 64  # possible members for each query at which exact scoring is cheaper
+SEGMENTS = 12
+MEMBERS_LEFT = 64  # possible members of a result at which exact scoring is cheaper
+
 
+@dataclass(frozen=True)
+class Segment:
+    """Postings of one range of impacts, and the length that each vector has below it."""
+    vector: np.ndarray
+    dimension: np.ndarray
+    value: np.ndarray
+    left: np.ndarray
 
-def segment_bounds(data: np.ndarray) -> np.ndarray:
-    """Impacts at which segments end, from high to low; the last takes in every component."""
-    impacts = np.unique(np.quantile(np.abs(data), np.linspace(1, 0, SEGMENTS + 1)[1:-1]))
-    return np.append(impacts[impacts > 0][::-1], 0)
+
+def impact_index(data: np.ndarray) -> list[Segment]:
+    """All components that are not zero, in segments of similar size by descending impact."""
+    impact, rest, high, segments = np.abs(data), (data ** 2).sum(1), np.inf, []
+    bounds = np.unique(np.quantile(impact, np.linspace(1, 0, SEGMENTS + 1)[1:-1]))
+    for low in [*bounds[bounds > 0][::-1], np.finfo(float).tiny]:
+        vector, dimension = np.nonzero((impact >= low) & (impact < high))
+        value = data[vector, dimension]
+        rest = rest - np.bincount(vector, value ** 2, len(data))
+        segments.append(Segment(vector, dimension, value, np.sqrt(np.maximum(rest, 0))))
+        high = low
+    return segments
+
+
+def possible_members(segments: list[Segment], query: np.ndarray, other: np.ndarray,
+                     k: int) -> tuple[np.ndarray, int]:
+    """Vectors among ``other`` (a mask) that may have one of the ``k`` largest products
+    with ``query``, and how many segments it took to rule out the rest."""
+    length, score = np.sqrt((query ** 2).sum()), np.zeros(len(other))
+    possible = other
+    for read, segment in enumerate(segments, 1):
+        score += np.bincount(segment.vector, query[segment.dimension] * segment.value, len(other))
+        reach = length * segment.left * (1 + 1e-9)
+        if k < len(other):
+            least = np.where(other, score - reach, -np.inf)
+            possible = other & (score + reach >= np.partition(least, -k)[-k])
+        if np.count_nonzero(possible) <= max(MEMBERS_LEFT, k):
+            break
+    return np.flatnonzero(possible), read
 
 
 def search(data: np.ndarray, ids: np.ndarray, queries: np.ndarray, query_ids: np.ndarray,
            k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The ``k`` largest inner products of each query; all numbers are whole."""
-    impact, high, segments = np.abs(data), np.inf, []
-    rest = (data ** 2).sum(1)
-    for low in segment_bounds(data):
-        postings = np.where((impact >= low) & (impact < high), data, 0.0)
-        rest = rest - (postings ** 2).sum(1)
-        segments.append((postings, np.sqrt(np.maximum(rest, 0))))
-        high = low
-    found = []
-    for first in range(0, len(queries), QUERIES_AT_ONCE):
-        asked, own = queries[first:first + QUERIES_AT_ONCE], query_ids[first:first + QUERIES_AT_ONCE]
-        length = np.sqrt((asked ** 2).sum(1))
-        score = np.zeros((len(asked), len(data)))
-        other = ids[None, :] != own[:, None]
-        for postings, left in segments:
-            score += asked @ postings.T
-            reach = length[:, None] * left * (1 + 1e-9)
-            least = np.where(other, score - reach, -np.inf)
-            kth = np.partition(least, -k, axis=1)[:, -k] if k < len(data) else np.full(len(asked), -np.inf)
-            possible = other & (score + reach >= kth[:, None])
-            if possible.sum() <= MEMBERS_LEFT * len(asked):
-                break
-        row, column = np.nonzero(possible)
-        exact = np.einsum("ij,ij->i", asked[row], data[column])
-        best = vectors.first_k(row, ids[column], -exact, k)
-        found.append((own[row[best]], ids[column[best]], exact[best]))
+    segments, found = impact_index(data), []
+    for query, own in zip(queries, query_ids.tolist()):
+        members, _ = possible_members(segments, query, ids != own, k)
+        exact = data[members] @ query
+        best = vectors.first_k(np.zeros(len(members)), ids[members], -exact, k)
+        found.append((np.full(len(best), own), ids[members[best]], exact[best]))
     return tuple(map(np.concatenate, zip(*found)))
 
 

@@ -52,6 +52,30 @@ def test_neighbours_are_nearly_all_found(spark, vectors):
     assert hits >= 0.9 * 10 * len(found)
 
 
+def test_forest_finds_neighbours_among_few_of_many_vectors():
+    data = np.random.default_rng(3).standard_normal((12000, 24))
+    asked = np.arange(0, len(data), 400)
+    near = prefix_forest.Forest(data).candidates(data[asked], 10)
+    assert np.mean([len(found) for found in near]) < 0.25 * len(data)
+    query, vector, _ = prefix_forest.search(data, np.arange(len(data)), data[asked], asked, 10)
+    hits = 0
+    for q in asked:
+        distance = ((data - data[q]) ** 2).sum(1)
+        distance[q] = np.inf
+        hits += len(set(np.argsort(distance)[:10]) & set(vector[query == q]))
+    assert hits >= 0.9 * 10 * len(asked)
+
+
+def test_low_impacts_are_not_read_once_the_result_is_certain():
+    data = np.floor(np.random.default_rng(4).standard_normal((3000, 16)) * 256)
+    index = impact_search.impact_index(data)
+    assert sum(len(segment.value) for segment in index) == np.count_nonzero(data)
+    for q in range(0, 3000, 300):
+        members, read = impact_search.possible_members(index, data[q], np.arange(3000) != q, 5)
+        best = [i for i in np.argsort(-(data @ data[q])) if i != q][:5]
+        assert set(best) <= set(members) and len(members) <= 64 and read < len(index)
+
+
 def test_classifier_tells_shouting_from_prose(spark):
     rng = random.Random(8)  # texts and labels are made up for the test
     rows = [(i, sentence(rng, 40) if i % 3 else sentence(rng, 40).upper().replace(" ", "!! "), 0.5) for i in range(240)]
