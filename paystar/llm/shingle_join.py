@@ -113,7 +113,10 @@ def least_shared(size: np.ndarray, percent: int) -> np.ndarray:
 
 
 def _describe(docs: DataFrame, n: int, percent: int) -> DataFrame:
-    """Each document's shingle count, class (a hash of the set), rarest shingles and point."""
+    """Each document's shingle count, class (a hash of the set), rarest shingles and point.
+
+    Of equal sets in one slice of texts, only the first with a doc_id lists its rarest shingles.
+    """
     ranks = np.zeros(RARITY_GROUPS, np.uint64)
     ranks[np.argsort(_group_sizes(docs, n), kind="stable")] = np.arange(RARITY_GROUPS, dtype=np.uint64)
     ranks = docs.sparkSession.sparkContext.broadcast(ranks)
@@ -128,12 +131,15 @@ def _describe(docs: DataFrame, n: int, percent: int) -> DataFrame:
                 group = _class_of(found, owner, count)
                 names = _by_rarity(found, ranks.value)
                 _sort_each(names, count)
-                wanted = np.where(count > 0, count - least_shared(count, percent) + 1, 0)
+                ids = batch.column("doc_id").slice(part.first, documents)
+                known, new = np.flatnonzero(ids.is_valid()), np.zeros(documents, bool)
+                new[known[np.unique(group[known], return_index=True)[1]]] = True
+                wanted = np.where((count > 0) & new, count - least_shared(count, percent) + 1, 0)
                 rare = names[text.spans_to_ranges(start, wanted)].view(np.int64)
                 point = np.bincount(owner * COORDINATES + (found >> np.uint64(56)).astype(np.int64),
                                     minlength=documents * COORDINATES)
                 yield pa.RecordBatch.from_arrays([
-                    batch.column("doc_id").slice(part.first, documents), pa.array(count),
+                    ids, pa.array(count),
                     pa.array(group.view(np.int64)),
                     pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(wanted)), pa.int32()), pa.array(rare)),
                     _packed(point.reshape(documents, COORDINATES))],
@@ -338,14 +344,16 @@ def near_duplicate_classes(spark: SparkSession, docs: DataFrame, n: int = SHINGL
     """As :func:`near_duplicate_groups`, with the ``class`` of each text, which tells apart
     rows that share a doc_id (null without words)."""
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
-    described = stored(spark, _describe(rows, n, percent), "shingles")
+    smallest = F.slice(F.array_sort("rare"), 1, SMALLEST)
+    described = stored(spark, _describe(rows, n, percent).withColumn("smallest", smallest), "shingles")
     usable = described.filter("n_shingles > 0 AND doc_id IS NOT NULL")
     classes = stored(spark, usable.groupBy("class").agg(
-        F.min("doc_id").alias("doc_id"), F.first("rare").alias("rare"), F.first("point").alias("point")), "classes")
+        F.min("doc_id").alias("doc_id"), F.max("smallest").alias("smallest"), F.first("point").alias("point")),
+        "classes")
 
-    held = classes.select("class", F.explode("rare").alias("shingle")).repartition("shingle")
+    held = usable.select("class", F.explode("rare").alias("shingle")).repartition("shingle")
     hubs = held.groupBy("shingle").agg(F.min("class").alias("low"), F.max("class").alias("high")).filter("low < high")
-    shared = stored(spark, held.join(hubs, "shingle"), "shared")
+    shared = stored(spark, held.join(hubs, "shingle").dropDuplicates(["shingle", "class"]), "shared")
     stars = (shared.select("class", F.explode(F.array("low", "high")).alias("hub")).filter("class != hub")
              .select(F.least("class", "hub").alias("a"), F.greatest("class", "hub").alias("b")).distinct())
     near = _verified(spark, rows, classes, stars, n, percent)
@@ -353,8 +361,7 @@ def near_duplicate_classes(spark: SparkSession, docs: DataFrame, n: int = SHINGL
 
     labelled = (shared.join(roots, F.col("class") == F.col("node"), "left")
                 .select("shingle", "class", F.coalesce("root", "class").alias("root")))
-    smallest = F.slice(F.array_sort("rare"), 1, SMALLEST).alias("smallest")
-    apart = _tree_pairs(spark, labelled, classes.select("class", "point", smallest), percent)
+    apart = _tree_pairs(spark, labelled, classes.select("class", "point", "smallest"), percent)
     near = near.union(_verified(spark, rows, classes, apart.join(stars, ["a", "b"], "left_anti"), n, percent))
     roots = components(spark, near)
 

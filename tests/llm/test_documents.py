@@ -140,6 +140,14 @@ def test_near_duplicates_link_as_in_a_full_comparison(spark, docs, empty):
     assert shingle_join.near_duplicate_groups(spark, empty).collect() == []
 
 
+def test_copies_link_behind_a_row_without_an_id(spark):
+    text = " ".join(f"w{i}" for i in range(60))
+    rows = [(None, text), (3, text), (2, text), (5, text + " more"), (4, "something else")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+    found = {r["doc_id"]: r["component_id"] for r in shingle_join.near_duplicate_groups(spark, docs).collect()}
+    assert found == {None: None, 2: 2, 3: 2, 4: 4, 5: 2}
+
+
 def test_pairs_are_known_by_a_smaller_shared_shingle():
     rows = np.array([[-5, 2, 9], [-5, 3, 9], [2, 4, 9]])
     x, y = np.array([0, 0, 1]), np.array([1, 2, 2])
