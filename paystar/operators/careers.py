@@ -55,15 +55,24 @@ def employee_career_spells(pay: DataFrame, from_year: int = FROM_YEAR, to_year:
     years = (pay.where(F.col("FiscalYear").between(from_year, to_year))
              .select(clean_id("EmployeeID").alias("EmployeeID"), "AgencyID", "TitleCode", "FiscalYear", spend().alias("spend"))
              .dropna(subset=held).groupBy(*held, "FiscalYear").agg(F.sum("spend").alias("spend")))
-    # all that follows is by employee, so the yearly sums are shuffled once more and payroll is read once
-    years = years.withColumn("paid", F.collect_set("FiscalYear").over(Window.partitionBy("EmployeeID")))
-    run = F.col("FiscalYear") - F.row_number().over(Window.partitionBy(*held).orderBy("FiscalYear"))
-    spells = years.withColumn("run", run).groupBy(*held, "run").agg(
-        F.min("FiscalYear").alias("first_year"), F.max("FiscalYear").alias("last_year"),
-        F.sum("spend").cast("decimal(38,2)").alias("spend"), F.first("paid").alias("paid"))
+    # all that follows is by employee and in this order, so the yearly sums are shuffled and sorted once more only
+    years = years.repartition("EmployeeID").sortWithinPartitions(*held, "FiscalYear")
+    job = Window.partitionBy(*held).orderBy("FiscalYear")
+    so_far = job.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    year = F.col("FiscalYear")
+    years = years.select("*", F.collect_set("FiscalYear").over(Window.partitionBy("EmployeeID")).alias("paid"),
+                         F.coalesce(F.lag("FiscalYear").over(job) + 1 < year, F.lit(True)).alias("starts"),
+                         F.coalesce(F.lead("FiscalYear").over(job) > year + 1, F.lit(True)).alias("ends"),
+                         F.sum("spend").over(so_far).alias("total"))
+    # a run's spend is the job's total so far less the total before the run
+    spells = years.select(*held, "paid", "ends", year.alias("last_year"), "total",
+                          F.last(F.when(F.col("starts"), year), ignorenulls=True).over(so_far).alias("first_year"),
+                          F.last(F.when(F.col("starts"), F.col("total") - F.col("spend")), ignorenulls=True)
+                          .over(so_far).alias("earlier")).where("ends")
     outcome = (F.when(F.col("last_year") == to_year, "current")
                .when(F.array_contains("paid", F.col("last_year") + 1), "moved").otherwise("left"))
-    return spells.select(*held, "first_year", "last_year", outcome.alias("outcome"), "spend")
+    return spells.select(*held, "first_year", "last_year", outcome.alias("outcome"),
+                         (F.col("total") - F.col("earlier")).cast("decimal(38,2)").alias("spend"))
 
 
 EMPLOYEE_CAREER_SPELLS_SQL = f"""

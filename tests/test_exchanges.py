@@ -31,3 +31,7 @@ def test_a_withdrawal_looks_up_landed_rows_where_they_lie(spark, sf, tmp_path, c
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_careers_are_sorted_once(spark, sf, capsys):
+    assert steps(tasks.employee_career_spells(spark, sf), capsys).count("Sort") == 1
