@@ -51,18 +51,20 @@ def restatement_impact_by_agency_year(pay: DataFrame) -> DataFrame:
 def spend_change_drivers_by_agency_year(pay: DataFrame) -> DataFrame:
     """Each agency's spend change from the year before, by employees who joined, left or stayed.
 
-    Payroll is read and reduced once to spend by agency, employee and year;
-    every such sum then counts for its own year and, negated, for the next.
+    Payroll is read and reduced once to spend by agency, employee and year. Each such sum
+    is set against the one of the year before, and counts as left in a year that has none.
     """
     spent = (pay.select("AgencyID", "FiscalYear", clean_id().alias("employee"), spend().alias("spend"))
              .dropna(subset=["AgencyID", "FiscalYear"])
              .groupBy("AgencyID", "employee", "FiscalYear").agg(F.sum("spend").alias("spend")))
-    sides = F.array(F.struct(F.col("FiscalYear").alias("year"), F.col("spend").alias("now"),
-                             F.lit(None).cast("decimal(38,2)").alias("before")),
-                    F.struct((F.col("FiscalYear") + 1).alias("year"), F.lit(None).cast("decimal(38,2)").alias("now"),
-                             F.col("spend").alias("before")))
-    people = (spent.select("AgencyID", "employee", F.inline(sides)).groupBy("AgencyID", "employee", "year")
-              .agg(F.sum("now").alias("now"), F.sum("before").alias("before")))
+    by_year = Window.partitionBy("AgencyID", "employee").orderBy("FiscalYear")
+    year, following = F.col("FiscalYear"), F.col("FiscalYear") + 1
+    before = F.when(F.lag(following).over(by_year) == year, F.lag("spend").over(by_year))
+    paid = F.struct(year.alias("year"), F.col("spend").alias("now"), F.col("before").alias("before"))
+    gone = F.struct(following.alias("year"), F.lit(None).cast("decimal(38,2)").alias("now"), F.col("spend").alias("before"))
+    people = (spent.select("*", before.alias("before"), F.lead("FiscalYear").over(by_year).alias("next"))
+              .select("AgencyID", "employee",
+                      F.inline(F.when(F.col("next") == following, F.array(paid)).otherwise(F.array(paid, gone)))))
     known = F.col("employee").isNotNull()
     joined = known & F.col("before").isNull()
     left = known & F.col("now").isNull()

@@ -35,3 +35,8 @@ def test_a_withdrawal_looks_up_landed_rows_where_they_lie(spark, sf, tmp_path, c
 
 def test_careers_are_sorted_once(spark, sf, capsys):
     assert steps(tasks.employee_career_spells(spark, sf), capsys).count("Sort") == 1
+
+
+def test_yearly_sums_are_doubled_only_after_they_are_exchanged(spark, sf, capsys):
+    plan = steps(tasks.spend_change_drivers_by_agency_year(spark, sf), capsys)
+    assert plan[:plan.index("Generate")].count("Exchange") == 2
