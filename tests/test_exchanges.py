@@ -40,3 +40,9 @@ def test_careers_are_sorted_once(spark, sf, capsys):
 def test_yearly_sums_are_doubled_only_after_they_are_exchanged(spark, sf, capsys):
     plan = steps(tasks.spend_change_drivers_by_agency_year(spark, sf), capsys)
     assert plan[:plan.index("Generate")].count("Exchange") == 2
+
+
+def test_a_merge_sorts_rows_only_after_their_exchange(spark, sf, tmp_path, capsys, committed):
+    tasks.merge_pay_records_into_fact(spark, sf, str(tmp_path))
+    plan = steps(committed[0], capsys)
+    assert plan.index("Exchange") < plan.index("Sort")
