@@ -46,3 +46,8 @@ def test_a_merge_sorts_rows_only_after_their_exchange(spark, sf, tmp_path, capsy
     tasks.merge_pay_records_into_fact(spark, sf, str(tmp_path))
     plan = steps(committed[0], capsys)
     assert plan.index("Exchange") < plan.index("Sort")
+
+
+def test_latest_records_read_payroll_once_and_sort_after_the_exchange(spark, sf, capsys):
+    plan = steps(tasks.latest_pay_records(spark, sf), capsys)
+    assert plan.count("Scan") == 1 and plan.index("Exchange") < plan.index("Sort")
