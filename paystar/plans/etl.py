@@ -180,16 +180,19 @@ def read_fact_year(spark: SparkSession, path: str, fiscal_year: int | None) -> D
 def quarantine_invalid_rows(spark: SparkSession, pay: DataFrame, root: str,
                             from_year: int = quality.DEFAULT_FROM_YEAR,
                             to_year: int = quality.DEFAULT_TO_YEAR) -> tuple[DataFrame, DataFrame]:
-    """Check every row once and write all of them, apart by whether they failed; return
+    """Check every row and write all of them, apart by whether they failed; return
     (valid rows, failing rows with their ``reasons``).
 
-    They lie in ``<root>/rejected=0`` and ``<root>/rejected=1``, so each is read alone.
+    They lie in ``<root>/rejected=0`` and ``<root>/rejected=1``. Each is written on its own,
+    since one write of both would first sort every task's rows by whether they failed.
     """
-    tagged = quality.with_rejection_reasons(pay, from_year, to_year).withColumn(
-        "rejected", (F.size("reasons") > 0).cast("int"))
-    tagged.write.mode("overwrite").partitionBy("rejected").parquet(root)
-    written = spark.read.schema(tagged.schema).parquet(root)
-    return (written.where("rejected = 0").drop("rejected", "reasons"), written.where("rejected = 1").drop("rejected"))
+    root = root.rstrip("/")
+    tagged = quality.with_rejection_reasons(pay, from_year, to_year)
+    failed = F.size("reasons") > 0
+    parts = {f"{root}/rejected=0": tagged.where(~failed).drop("reasons"), f"{root}/rejected=1": tagged.where(failed)}
+    run_all({path: (lambda p=path, df=df: df.write.mode("overwrite").parquet(p)) for path, df in parts.items()})
+    valid, rejected = (spark.read.schema(df.schema).parquet(path) for path, df in parts.items())
+    return valid, rejected
 
 
 # ----------------------------------------------------------------- staging

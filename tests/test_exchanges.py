@@ -3,9 +3,12 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from paystar import tasks
+from paystar.plans import etl
 from paystar.plans.upserts import YearSegmentedRecords
+from paystar.sources import tables
 
 
 def steps(df, capsys) -> list[str]:
@@ -51,3 +54,12 @@ def test_a_merge_sorts_rows_only_after_their_exchange(spark, sf, tmp_path, capsy
 def test_latest_records_read_payroll_once_and_sort_after_the_exchange(spark, sf, capsys):
     plan = steps(tasks.latest_pay_records(spark, sf), capsys)
     assert plan.count("Scan") == 1 and plan.index("Exchange") < plan.index("Sort")
+
+
+def test_checked_rows_are_written_without_sorting_them(spark, sf, tmp_path, monkeypatch):
+    # a write partitioned by a column sorts each task's rows by it
+    monkeypatch.setattr(DataFrameWriter, "partitionBy", None)
+    pay = tables.pay_records(spark, sf)
+    valid, rejected = etl.quarantine_invalid_rows(spark, pay, str(tmp_path))
+    assert rejected.count() > 0 and valid.count() + rejected.count() == pay.count()
+    assert valid.columns == pay.columns and rejected.columns == [*pay.columns, "reasons"]
