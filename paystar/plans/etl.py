@@ -75,7 +75,7 @@ def ingest_raw_zone(spark: SparkSession, inputs: PayrollInputs, raw_root: str,
     """Copy the four inputs unchanged into the raw zone; return the raw payroll rows.
 
     Each table is written as Parquet under ``<raw_root>/parquet/<name>`` and
-    (unless ``export_csv`` is False) as CSV with a header under
+    (unless ``export_csv`` is False) as compressed CSV with a header under
     ``<raw_root>/csv/<name>``. Payroll rows keep SourceFile and SourceLine,
     so file order survives the write. A rerun replaces the zone.
     """
@@ -88,10 +88,10 @@ def ingest_raw_zone(spark: SparkSession, inputs: PayrollInputs, raw_root: str,
 
 
 def export_raw_csv(spark: SparkSession, raw_root: str) -> None:
-    """Write a CSV copy (with a header) of each raw Parquet table."""
+    """Write a CSV copy (with a header, gzip-compressed) of each raw Parquet table."""
     root = raw_root.rstrip("/")
     run_all({name: (lambda n=name: write_csv(spark.read.parquet(f"{root}/parquet/{n}"),
-                                             f"{root}/csv/{n}"))
+                                             f"{root}/csv/{n}", compression="gzip"))
              for name in RAW_TABLES})
 
 

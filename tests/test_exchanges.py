@@ -8,6 +8,7 @@ from pyspark.sql import DataFrameWriter
 from paystar import tasks
 from paystar.plans import etl
 from paystar.plans.upserts import YearSegmentedRecords
+from paystar.sinks.csv import read_csv
 from paystar.sources import tables
 
 
@@ -63,3 +64,11 @@ def test_checked_rows_are_written_without_sorting_them(spark, sf, tmp_path, monk
     valid, rejected = etl.quarantine_invalid_rows(spark, pay, str(tmp_path))
     assert rejected.count() > 0 and valid.count() + rejected.count() == pay.count()
     assert valid.columns == pay.columns and rejected.columns == [*pay.columns, "reasons"]
+
+
+def test_raw_csv_copies_are_compressed_and_read_back_unchanged(spark, sf, tmp_path):
+    etl.ingest_raw_zone(spark, etl.PayrollInputs.read(spark, sf), str(tmp_path))
+    files = [f.name for f in (tmp_path / "csv" / "agencies").glob("part-*")]
+    assert files and all(name.endswith(".csv.gz") for name in files)
+    agencies = tables.agencies(spark, sf)
+    assert set(read_csv(spark, f"{tmp_path}/csv/agencies", agencies.schema).collect()) == set(agencies.collect())
