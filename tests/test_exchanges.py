@@ -4,12 +4,15 @@ import re
 
 import pytest
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from paystar import tasks
+from paystar.operators import records
 from paystar.plans import etl
 from paystar.plans.upserts import YearSegmentedRecords
 from paystar.sinks.csv import read_csv
 from paystar.sources import tables
+from rows import pay_rows
 
 
 def steps(df, capsys) -> list[str]:
@@ -57,6 +60,14 @@ def test_latest_records_read_payroll_once_and_sort_after_the_exchange(spark, sf,
     assert plan.count("Scan") == 1 and plan.index("Exchange") < plan.index("Sort")
 
 
+def test_tasks_compare_a_bounded_number_of_records_however_many_there_are(spark, monkeypatch):
+    monkeypatch.setattr(records, "ROWS_PER_PART", 50, raising=False)
+    pay = pay_rows(spark, [dict(EmployeeID=str(i), FiscalYear=year) for i in range(400) for year in (2020, 2021, None)])
+    latest = records.latest_pay_records(pay.union(pay))
+    sizes = latest.groupBy(F.spark_partition_id(), "FiscalYear").count().collect()
+    assert sum(r["count"] for r in sizes) == 1200 and max(r["count"] for r in sizes) <= 100
+
+
 def test_checked_rows_are_written_without_sorting_them(spark, sf, tmp_path, monkeypatch):
     # a write partitioned by a column sorts each task's rows by it
     monkeypatch.setattr(DataFrameWriter, "partitionBy", None)
