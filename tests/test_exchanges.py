@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from paystar import tasks
 from paystar.operators import records
 from paystar.plans import etl
-from paystar.plans.upserts import YearSegmentedRecords
+from paystar.plans.upserts import YearSegmentedRecords, merge_pay_files_into_fact
 from paystar.sinks.csv import read_csv
 from paystar.sources import tables
 from rows import pay_rows
@@ -55,6 +55,18 @@ def test_a_merge_sorts_rows_only_after_their_exchange(spark, sf, tmp_path, capsy
     assert plan.index("Exchange") < plan.index("Sort")
 
 
+def test_a_merge_exchanges_whole_rows_once_and_writes_few_files_a_year(spark, tmp_path, monkeypatch, capsys):
+    monkeypatch.setattr(records, "ROWS_PER_PART", 50, raising=False)
+    written, partition_by = [], DataFrameWriter.partitionBy
+    monkeypatch.setattr(DataFrameWriter, "partitionBy",
+                        lambda writer, *cols: written.append(writer._df) or partition_by(writer, *cols))
+    pay = pay_rows(spark, [dict(EmployeeID=str(i), FiscalYear=year) for i in range(120) for year in (2020, 2021, None)])
+    assert merge_pay_files_into_fact(spark, pay, str(tmp_path)).count() == 360
+    assert steps(written[0], capsys).count("Exchange") == 1
+    for year in ("2020", "2021", "__HIVE_DEFAULT_PARTITION__"):
+        assert 1 <= len(list(tmp_path.glob(f"records/segments/m=1/FiscalYear={year}/part-*"))) <= 3
+
+
 def test_latest_records_read_payroll_once_and_sort_after_the_exchange(spark, sf, capsys):
     plan = steps(tasks.latest_pay_records(spark, sf), capsys)
     assert plan.count("Scan") == 1 and plan.index("Exchange") < plan.index("Sort")
